@@ -104,12 +104,13 @@ def vocabulary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Id grid of every corpus document from the capped vocabulary of all texts."""
+    """Id grid of every labelled document, from the capped vocabulary of all texts."""
     docs = corpus(spark, tables_dir)
     tokens = tokens_of(docs)
     vocab = V.build_vocabulary(V.word_counts(tokens), MAX_FEATURES)
+    labelled = docs.where(F.col("text").isNotNull() & F.col("label").isNotNull())
     kept = V.truncate_tokens(V.lookup_token_ids(tokens, vocab, MAX_FEATURES), MAX_SENTENCES, MAX_WORDS)
-    return V.encode_documents(docs, kept, MAX_SENTENCES, MAX_WORDS)
+    return V.encode_documents(labelled, kept, MAX_SENTENCES, MAX_WORDS)
 
 
 def length_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
