@@ -221,3 +221,16 @@ def token_embedding_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = EM.build_embedding_table(vocab, _vectors(spark, tables_dir), VECTOR_DIM, SEED)
     tokens = EM.grid_tokens(dataset)
     return EM.embed_tokens(tokens, table).select("doc_id", "sent_pos", "word_slot", "token_id", "vector")
+
+
+# --- streaming ingest -------------------------------------------------------------
+
+
+def news_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the news records as a stream into a corpus table; return the table once caught up."""
+    from modelyard.streaming.ingest import ingest_news_stream, read_news_stream
+
+    out = work_path(spark, "news_stream")
+    stream = read_news_stream(spark, tables_dir, "news_records.parquet")
+    ingest_news_stream(stream, f"{out}/corpus", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/corpus")
