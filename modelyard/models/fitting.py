@@ -3,9 +3,9 @@
 * :func:`fit_softmax_layer` fits a multinomial logistic layer with MLlib (a
   distributed L-BFGS solver); only the fitted ``[K, F]`` weights reach the driver.
 * :func:`fit_episodic_projection` fits a linear map of embeddings by episodic SGD
-  with momentum.  Each step's gradient is computed on the executors from that
-  step's episode; the driver only holds and updates the small matrix, as
-  MLlib's own iterative solvers do.
+  with momentum.  Spark samples all episodes over the whole table; the
+  sequential steps run in one executor task over those bounded episodes, and
+  only the small matrix and the step history reach the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.common import array_sum, ensure_checkpoint_dir, work_path
+from modelyard.common import array_sum, array_width
 from modelyard.models.checkpoint import numpy_to_weights
 from modelyard.operators import episodes as E
 
@@ -89,25 +89,39 @@ def episode_gradient(support: np.ndarray, support_y: np.ndarray, query: np.ndarr
     return loss, accuracy, grad
 
 
-def _gradient_task(P: np.ndarray):
-    """A partition function computing one episode's loss, accuracy and gradient at ``P``."""
-
-    def grad_of(batches):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        sup = pdf[pdf["role"] == "support"]
-        qry = pdf[pdf["role"] == "query"]
-        loss, acc, g = episode_gradient(
-            np.stack(sup["vector"].to_numpy()),
-            sup["label"].to_numpy(),
-            np.stack(qry["vector"].to_numpy()),
-            qry["label"].to_numpy(),
-            P,
+def _sgd_task(out_dim: int, dim: int, lr: float, momentum: float):
+    """A group function running episodic SGD with momentum over the steps it is given.
+
+    The group holds one packed row per step (its episode), sorted here by step.
+    It yields one history row per step and a last row carrying the fitted matrix.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("step")
+        P = np.eye(out_dim, dim)
+        velocity = np.zeros_like(P)
+        steps, losses, accs = [], [], []
+        for step, members in zip(pdf["step"], pdf["members"]):
+            roles = np.array([m["role"] for m in members])
+            labels = np.array([m["label"] for m in members])
+            vectors = np.stack([np.asarray(m["vector"], dtype=np.float64) for m in members])
+            sup, qry = roles == "support", roles == "query"
+            loss, acc, grad = episode_gradient(vectors[sup], labels[sup], vectors[qry], labels[qry], P)
+            velocity = momentum * velocity + grad
+            P = P - lr * velocity
+            steps.append(int(step))
+            losses.append(loss)
+            accs.append(acc)
+        return pd.DataFrame(
+            {
+                "step": steps + [-1],
+                "loss": losses + [None],
+                "accuracy": accs + [None],
+                "weights": [None] * len(steps) + [P.ravel().tolist()],
+            }
         )
-        yield pd.DataFrame({"loss": [loss], "accuracy": [acc], "grad": [g.ravel().tolist()]})
 
-    return grad_of
+    return run
 
 
 def project_expr(vector: Column | str, matrix: Column) -> Column:
@@ -136,33 +150,30 @@ def fit_episodic_projection(
 ) -> tuple[np.ndarray, pd.DataFrame]:
     """SGD with momentum on one seeded episode per step; returns ``P`` and the step history.
 
-    All steps' episodes are drawn in one job and written once; each step then
-    reads its own episode (partition pruning on ``step``) and computes the
-    gradient on an executor with the current ``P`` shipped in the closure.
+    Spark draws every step's episode in one job over the whole item table (class
+    ranks, seeded picks, joins to the vectors) and packs each episode into one
+    row.  The steps themselves are sequential, so they run as one task: the
+    episodes it receives number ``steps`` and hold at most ``n_way * (n_support +
+    n_query)`` vectors each, a size fixed by the parameters, whatever the size of
+    ``items``.  Only the fitted ``[out_dim, dim]`` matrix and the step history
+    come back to the driver.
     """
-    spark = items.sparkSession
-    ensure_checkpoint_dir(spark)
+    dim = array_width(items, "vector")
     members = E.sample_episodes(items, steps, n_way, n_support, n_query, seed)
-    path = work_path(spark, "episodes")
-    members.withColumnRenamed("episode_id", "step").write.partitionBy("step").parquet(path)
-    episodes = spark.read.parquet(path)
-    dim = len(items.select("vector").first()["vector"])
-    P = np.eye(out_dim, dim)
-    velocity = np.zeros_like(P)
-    history = []
-    for step in range(steps):
-        # One step's episode is n_way * (n_support + n_query) rows at most, so it is
-        # read into one task without a shuffle.
-        row = (
-            episodes.where(F.col("step") == step)
-            .coalesce(1)
-            .mapInPandas(_gradient_task(P.copy()), "loss double, accuracy double, grad array<double>")
-            .first()
+    label_type = members.schema["label"].dataType.simpleString()
+    packed = members.groupBy(F.col("episode_id").alias("step")).agg(
+        F.collect_list(F.struct("role", F.col("label").cast(label_type).alias("label"), "vector")).alias("members")
+    )
+    result = (
+        packed.groupBy(F.lit(0).alias("_fit"))
+        .applyInPandas(
+            _sgd_task(out_dim, dim, lr, momentum), "step long, loss double, accuracy double, weights array<double>"
         )
-        grad = np.asarray(row["grad"]).reshape(P.shape)
-        velocity = momentum * velocity + grad
-        P = P - lr * velocity
-        history.append((step, row["loss"], row["accuracy"]))
+        .collect()
+    )
+    fitted = [r for r in result if r["step"] < 0]
+    P = np.asarray(fitted[0]["weights"], dtype=np.float64).reshape(out_dim, dim)
+    history = sorted((r["step"], r["loss"], r["accuracy"]) for r in result if r["step"] >= 0)
     return P, pd.DataFrame(history, columns=["step", "loss", "accuracy"])
 
 
