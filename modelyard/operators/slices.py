@@ -247,3 +247,59 @@ def sample_examples(ids: DataFrame, n: int, seed: int, id_col: str = "scan_id")
         (F.floor(unit_draw(seed, "example", F.col("id")) * total) + 1).cast("long").alias("_rank"),
     )
     return draws.join(ranked, "_rank").select("draw", id_col)
+
+
+def neighbourhood_mean_expr(values: Column | str, height: Column | str, width: Column | str) -> Column:
+    """Mean of each pixel's 3x3 neighbourhood in a row-major plane, edges clamped.
+
+    Evaluated inside the row with array lookups, so it stays in generated code.
+    """
+    v = F.col(values) if isinstance(values, str) else values
+    h = F.col(height) if isinstance(height, str) else height
+    w = F.col(width) if isinstance(width, str) else width
+
+    def mean_at(i: Column) -> Column:
+        y, x = (i / w).cast("int"), (i % w).cast("int")
+        taps = [
+            v[F.least(F.greatest(y + dy, F.lit(0)), h - 1) * w + F.least(F.greatest(x + dx, F.lit(0)), w - 1)]
+            for dy in (-1, 0, 1)
+            for dx in (-1, 0, 1)
+        ]
+        total = taps[0]
+        for t in taps[1:]:
+            total = total + t
+        return total / F.lit(9.0)
+
+    return F.transform(F.sequence(F.lit(0), h * w - 1), mean_at)
+
+
+def pixel_features(slices: DataFrame, holdout: int = 1, indexes: Sequence[int] = ANNOTATED_SLICES) -> DataFrame:
+    """One row per pixel of the kept slices at native size, with its subject's split.
+
+    Columns: ``scan_id, subject_id, slice_idx, split, y, x, vector, label`` where
+    ``vector`` is ``[intensity / 255, 3x3 mean of that]`` and ``label`` the binary
+    mask value (0 only where the raw mask is exactly 0).  Features are built inside
+    each slice row and exploded once, so pixels are never shuffled to be built.
+    """
+    splits = subject_holdout(slices, holdout).select("subject_id", "split")
+    kept = select_slices(slices, indexes).select(
+        "scan_id", "subject_id", "slice_idx", "height", "width",
+        scale_expr("image").alias("_img"), binarize_expr("fluid_mask").alias("_mask"),
+    )
+    with_mean = kept.withColumn("_mean", neighbourhood_mean_expr("_img", "height", "width"))
+    pixels = F.arrays_zip(
+        F.col("_img").alias("intensity"), F.col("_mean").alias("local_mean"), F.col("_mask").alias("label")
+    )
+    exploded = with_mean.join(F.broadcast(splits), "subject_id").select(
+        "scan_id", "subject_id", "slice_idx", "split", "width", F.posexplode(pixels).alias("i", "p")
+    )
+    return exploded.select(
+        "scan_id",
+        "subject_id",
+        "slice_idx",
+        "split",
+        (F.col("i") / F.col("width")).cast("int").alias("y"),
+        (F.col("i") % F.col("width")).cast("int").alias("x"),
+        F.array(F.col("p.intensity"), F.col("p.local_mean")).alias("vector"),
+        F.col("p.label").cast("int").alias("label"),
+    )

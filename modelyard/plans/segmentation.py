@@ -47,3 +47,20 @@ def crop_and_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared.select(
         "subject_id", "slice_idx", S.crop_and_concat(F.col("mask"), F.col("image")).alias("stacked")
     )
+
+
+def pixel_classifier_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a per-pixel softmax layer on frozen pixel features; report cross-entropy per split.
+
+    Features are each pixel's scaled intensity and its 3x3 neighbourhood mean at
+    native size; the label is the binary mask.  The layer is fitted on the
+    training subjects with MLlib and its weights are written as named tensors.
+    ``baseline`` is the cross-entropy of predicting the training class frequencies
+    for every pixel, so a useful layer has ``loss`` below it on ``'val'``.
+    """
+    from modelyard.models.fitting import fit_and_evaluate_softmax
+
+    pixels = S.pixel_features(scan_slices(spark, tables_dir)).select("split", "label", "vector")
+    out = work_path(spark, "pixel_classifier")
+    report = fit_and_evaluate_softmax(pixels, out, l2=0.0, max_iter=100)
+    return report.select("split", "loss", "baseline", F.col("n").alias("n_pixels"))

@@ -176,3 +176,26 @@ def test_example_draws_with_replacement(spark):
     b = S.sample_examples(ids.repartition(3), 12, 4).orderBy("draw").collect()
     assert [r["scan_id"] for r in a] == [r["scan_id"] for r in b]
     assert len(a) == 12 and len({r["scan_id"] for r in a}) < 12
+
+
+def test_pixel_features_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for subject in (1, 2):
+        img = rng.integers(0, 256, (3, 4))
+        mask = rng.choice([0.0, 1.0, 2.0, float("nan"), -1.0], (3, 4))
+        rows.append((subject * 100 + 10, subject, 10, 3, 4, img.reshape(-1).tolist(), mask.reshape(-1).tolist()))
+    rows.append((199, 1, 11, 3, 4, [0] * 12, [float("nan")] * 12))  # an unannotated slice is left out
+    df = spark.createDataFrame(rows, "scan_id bigint, subject_id bigint, slice_idx int, height int, width int, image array<smallint>, fluid_mask array<float>")
+    got = {(r["scan_id"], r["y"], r["x"]): r for r in S.pixel_features(df).collect()}
+    assert len(got) == 24
+    for scan_id, subject, _, h, w, img, mask in rows[:2]:
+        plane = np.array(img, dtype=float).reshape(h, w) / 255
+        padded = np.pad(plane, 1, mode="edge")
+        for y in range(h):
+            for x in range(w):
+                r = got[(scan_id, y, x)]
+                assert r["vector"][0] == pytest.approx(plane[y, x])
+                assert r["vector"][1] == pytest.approx(padded[y : y + 3, x : x + 3].mean())
+                assert r["label"] == (0 if mask[y * w + x] == 0 else 1)
+                assert r["split"] == ("val" if subject == 2 else "train")
