@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.common import array_sum, array_width
+from modelyard.common import array_sum, array_width, ship_package
 from modelyard.models.checkpoint import numpy_to_weights
 from modelyard.operators import episodes as E
 
@@ -158,6 +158,7 @@ def fit_episodic_projection(
     ``items``.  Only the fitted ``[out_dim, dim]`` matrix and the step history
     come back to the driver.
     """
+    ship_package(items.sparkSession)
     dim = array_width(items, "vector")
     members = E.sample_episodes(items, steps, n_way, n_support, n_query, seed)
     label_type = members.schema["label"].dataType.simpleString()

@@ -3,9 +3,9 @@
 An *items* table has ``item_id``, ``label`` and ``vector`` (array<double>).  Sampling
 never joins episodes to whole classes: each class gets a contiguous block of global
 ranks, and an episode draws member offsets inside that block, so a class holding a
-third of all rows costs no more than a small one.  Distances are computed inside one
-row per query against its episode's prototype matrix, so query/prototype pairs are
-never shuffled.
+third of all rows costs no more than a small one.  Whole episodes are scored one
+group each (their size is fixed by the episode parameters), so query/prototype
+pairs are never materialised as rows or shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.common import array_width, broadcast_if_small, global_rank, sample_without_replacement, unit_draw
+from modelyard.common import (
+    array_width,
+    broadcast_if_small,
+    global_rank,
+    sample_without_replacement,
+    ship_package,
+    unit_draw,
+)
 from modelyard.functions.scores import log_softmax_expr
 
 # Small tables (class lists, per-episode matrices) are broadcast only below this many rows.
@@ -224,13 +231,69 @@ def sample_episodes(
     return sample_support_query(chosen, ranked, n_support, n_query, seed)
 
 
+def _episode_scorer(squared: bool, compat: bool, n_way: int | None):
+    """A group function scoring one whole episode with NumPy (see :func:`score_episodes`)."""
+    import numpy as np
+    import pandas as pd
+
+    columns = ["episode_id", "item_id", "label", "labels", "squared_distances", "distances", "log_probs", "predicted"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        sup = pdf[pdf["role"] == "support"]
+        qry = pdf[pdf["role"] == "query"]
+        if qry.empty:
+            return pd.DataFrame(columns=columns)
+        labels = sorted(qry["label"].unique().tolist())
+        protos = []
+        for lab in labels:
+            vecs = np.stack(sup.loc[sup["label"] == lab, "vector"].to_numpy())
+            protos.append(vecs.sum(axis=0) / (float(n_way) if compat else len(vecs)))
+        P = np.stack(protos)
+        Q = np.stack(qry["vector"].to_numpy())
+        diff = (P[None, :, :] - Q[:, None, :] + 1e-6) if compat else (Q[:, None, :] - P[None, :, :])
+        sq = (diff * diff).sum(axis=2)
+        dist = sq if squared else np.sqrt(sq)
+        logits = dist if compat else -dist
+        m = logits.max(axis=1, keepdims=True)
+        log_probs = logits - m - np.log(np.exp(logits - m).sum(axis=1, keepdims=True))
+        pick = dist.argmax(axis=1) if compat else dist.argmin(axis=1)
+        n = len(qry)
+        return pd.DataFrame(
+            {
+                "episode_id": qry["episode_id"].to_numpy(),
+                "item_id": qry["item_id"].to_numpy(),
+                "label": qry["label"].to_numpy(),
+                "labels": [labels] * n,
+                "squared_distances": list(sq),
+                "distances": list(dist),
+                "log_probs": list(log_probs),
+                "predicted": [labels[k] for k in pick],
+            }
+        )
+
+    return run
+
+
 def score_episodes(members: DataFrame, squared: bool = False, compat: bool = False, n_way: int | None = None) -> DataFrame:
-    """Prototypes from the support rows, then every query scored against its episode."""
-    support = members.where(F.col("role") == "support")
-    queries = members.where(F.col("role") == "query")
-    protos = class_prototypes(support, compat=compat, n_way=n_way)
-    matrices = prototype_matrix(protos, queries)
-    return score_queries(queries, matrices, squared=squared, compat=compat)
+    """Prototypes from the support rows, then every query scored against its episode.
+
+    The same result as :func:`class_prototypes`, :func:`prototype_matrix` and
+    :func:`score_queries` in sequence, computed one episode per group with NumPy:
+    an episode holds at most ``n_way * (n_support + n_query)`` members, so a group
+    is small whatever the table size, and the query-by-prototype distances are
+    one vectorised array operation instead of per-element SQL lambdas.
+    """
+    ship_package(members.sparkSession)
+    label_type = members.schema["label"].dataType.simpleString()
+    schema = (
+        f"episode_id bigint, item_id bigint, label {label_type}, labels array<{label_type}>, "
+        "squared_distances array<double>, distances array<double>, log_probs array<double>, "
+        f"predicted {label_type}"
+    )
+    cols = members.select(
+        F.col("episode_id").cast("long"), F.col("item_id").cast("long"), "label", "role", "vector"
+    )
+    return cols.groupBy("episode_id").applyInPandas(_episode_scorer(squared, compat, n_way), schema)
 
 
 def evaluate_few_shot(

@@ -48,3 +48,66 @@ def image_axis_permute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def channel_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.standardize_channels(decoded_images(spark, tables_dir)).select("image_id", "image")
+
+
+# --- scoring with a supplied encoder --------------------------------------------------
+
+
+def load_encoder(spark: SparkSession, model_path: str) -> DataFrame:
+    """The encoder's named tensors, checked against the four-block architecture of their widths."""
+    from modelyard.models.checkpoint import load_model
+    from modelyard.models.networks import encoder_shapes
+
+    weights, _ = load_model(spark, model_path)
+    first = weights.where(F.col("name") == "block1.conv.weight").select("shape").first()
+    if first is None:
+        raise ValueError("the model has no block1.conv.weight")
+    width, in_channels = first["shape"][0], first["shape"][1]
+    blocks = weights.where(F.col("name").endswith(".conv.weight")).count()
+    load_model(spark, model_path, encoder_shapes(in_channels, width, blocks))
+    return weights
+
+
+def glyph_embeddings(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Every decodable glyph image embedded by the encoder saved at ``model_path``.
+
+    Columns ``image_id, root, label, embedding``.  Images are 28x28 with three
+    channels, used unscaled, as the encoder sees them in training.
+    """
+    from modelyard.models.scoring import embed_images
+
+    images = decoded_images(spark, tables_dir)
+    return embed_images(images, load_encoder(spark, model_path), keys=("image_id", "root", "label"))
+
+
+def image_episode_evaluation(
+    spark: SparkSession,
+    tables_dir: str,
+    model_path: str,
+    root: str = "strokes_eval",
+    n_episodes: int = 2000,
+    n_way: int = 60,
+    n_support: int = 5,
+    n_query: int = 15,
+    seed: int = 42,
+) -> DataFrame:
+    """Few-shot evaluation on one image root: rotate, embed once, then run all episodes.
+
+    Every image of ``root`` gets its four rotations (each a class of its own), each
+    rotated image is embedded exactly once and the embeddings are written, and the
+    episodes then run as one plan over that table (see
+    :func:`modelyard.operators.episodes.evaluate_few_shot`).  Returns
+    ``episode_id, n_queries, loss, accuracy``; fewer than ``n_way`` classes is an error.
+    """
+    from modelyard.models.scoring import embed_images
+    from modelyard.operators.episodes import evaluate_few_shot
+
+    images = decoded_images(spark, tables_dir).where(F.col("root") == root)
+    rotated = I.augment_rotations(images).withColumn(
+        "item_id", F.col("image_id") * 4 + (F.col("angle") / 90).cast("long")
+    )
+    embedded = embed_images(rotated, load_encoder(spark, model_path), keys=("item_id", "label"))
+    out = work_path(spark, "image_episode_embeddings")
+    embedded.write.parquet(out)
+    items = spark.read.parquet(out).select("item_id", "label", F.col("embedding").alias("vector"))
+    return evaluate_few_shot(items, n_episodes, n_way, n_support, n_query, seed)
