@@ -64,3 +64,31 @@ def pixel_classifier_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "pixel_classifier")
     report = fit_and_evaluate_softmax(pixels, out, l2=0.0, max_iter=100)
     return report.select("split", "loss", "baseline", F.col("n").alias("n_pixels"))
+
+
+def load_unet(spark: SparkSession, model_path: str) -> DataFrame:
+    """The U-Net's named tensors, checked against the architecture of their widths."""
+    from modelyard.models.checkpoint import load_model
+    from modelyard.models.networks import unet_shapes
+
+    weights, _ = load_model(spark, model_path)
+    first = weights.where(F.col("name") == "encode1.conv1.weight").select("shape").first()
+    last = weights.where(F.col("name") == "final.conv3.weight").select("shape").first()
+    if first is None or last is None:
+        raise ValueError("the model has no encode1.conv1.weight or final.conv3.weight")
+    load_model(spark, model_path, unet_shapes(first["shape"][1], last["shape"][0], first["shape"][0]))
+    return weights
+
+
+def segmentation_scores(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Per-pixel class scores of every prepared slice from the U-Net saved at ``model_path``.
+
+    The slices are those of :func:`scan_slice_prepare` (284x284 inputs); the scores
+    cover the 196x196 central output, ``[C_out, 196, 196]`` per slice, beside the
+    slice's split and its 196x196 mask for evaluation.
+    """
+    from modelyard.models.scoring import segment_slices
+
+    prepared = prepared_slices(spark, tables_dir)
+    scores = segment_slices(prepared, load_unet(spark, model_path))
+    return scores.join(prepared.select("subject_id", "slice_idx", "split", "mask"), ["subject_id", "slice_idx"])
