@@ -111,3 +111,9 @@ def image_episode_evaluation(
     embedded.write.parquet(out)
     items = spark.read.parquet(out).select("item_id", "label", F.col("embedding").alias("vector"))
     return evaluate_few_shot(items, n_episodes, n_way, n_support, n_query, seed)
+
+
+def glyph_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of the image tree that are not decodable images, with the reason each was refused."""
+    _, bad = G.split_decoded(G.decode_glyphs(read_table(spark, tables_dir, "glyph_files")))
+    return bad.select("image_id", "path", "reason")

@@ -234,3 +234,9 @@ def news_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_news_stream(spark, tables_dir, "news_records.parquet")
     ingest_news_stream(stream, f"{out}/corpus", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/corpus")
+
+
+def word_vector_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the vector file that the loader refuses: wrong width or a non-numeric value."""
+    _, bad = WV.load_word_vectors(read_table(spark, tables_dir, "word_vector_lines"), VECTOR_DIM)
+    return bad.select("line_no", "line", "reason")

@@ -158,3 +158,16 @@ SELECT count(*) AS total_words,
        100.0 * count(*) FILTER (WHERE v.word IS NULL) / nullif(count(*), 0) AS absent_pct
 FROM words LEFT JOIN v USING (word)
 """
+
+# Lines the vector loader refuses, with the first reason that applies.
+WORD_VECTOR_BAD_LINES_SQL = f"""
+WITH l AS (
+  SELECT line_no, line, regexp_replace(regexp_replace(line, '^{_WS}+', ''), '{_WS}+$', '') AS t FROM word_vector_lines
+),
+p AS (SELECT line_no, line, regexp_split_to_array(t, '{_WS}+') AS parts FROM l WHERE t <> '')
+SELECT line_no, line,
+       CASE WHEN len(parts) - 1 <> 100 THEN 'width' ELSE 'not_numeric' END AS reason
+FROM p
+WHERE len(parts) - 1 <> 100
+   OR len(list_filter(parts[2:], lambda x: NOT regexp_full_match(x, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))) > 0
+"""
