@@ -240,3 +240,33 @@ def word_vector_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the vector file that the loader refuses: wrong width or a non-numeric value."""
     _, bad = WV.load_word_vectors(read_table(spark, tables_dir, "word_vector_lines"), VECTOR_DIM)
     return bad.select("line_no", "line", "reason")
+
+
+# --- scoring with a supplied document classifier ------------------------------------------
+
+
+def document_scores(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Score every encoded document with the attention classifier saved at ``model_path``.
+
+    The documents are the encoded training set of :func:`text_dataset_build`; the
+    frozen embedding layer is the pretrained vector of each vocabulary word, or a
+    seeded draw, as :func:`embedding_table_build` makes it.  The model's config
+    names the recurrent layer (``rnn``: lstm or gru) and its gate (``gate``).
+    Returns ``doc_id, label, split, probs, predicted, sentence_attention,
+    word_attention``; ``probs`` follows the sorted class index.
+    """
+    from modelyard.models.attention_network import document_model_shapes
+    from modelyard.models.checkpoint import load_model
+    from modelyard.models.scoring import score_documents
+
+    out, written = _dataset_tables(spark, tables_dir)
+    vocab = spark.read.parquet(f"{out}/vocabulary")
+    names = [r["label"] for r in written.select("label", "label_idx").distinct().orderBy("label_idx").collect()]
+    weights, config = load_model(spark, model_path)
+    kind, gate = config.get("rnn", "lstm"), config.get("gate", "sigmoid")
+    units = config["units"]
+    dense = config["dense"]
+    load_model(spark, model_path, document_model_shapes(VECTOR_DIM, units, dense, len(names), kind))
+    table = EM.build_embedding_table(vocab, _vectors(spark, tables_dir), VECTOR_DIM, SEED)
+    scored = score_documents(written, weights, table, names, kind, gate, keys=("doc_id", "label", "split"))
+    return scored
