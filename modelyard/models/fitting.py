@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.common import array_sum, array_width, ship_package
+from modelyard.common import array_sum, array_width, broadcast_if_small, ship_package
 from modelyard.models.checkpoint import numpy_to_weights
 from modelyard.operators import episodes as E
 
@@ -52,9 +52,9 @@ def predict_probs(model, df: DataFrame, features: str = "vector") -> DataFrame:
 def frequency_baseline(train: DataFrame, scored: DataFrame, label: str = "label", by: str = "split", eps: float = 1e-7) -> DataFrame:
     """Per ``by`` value: cross-entropy of predicting the training class frequencies for every row."""
     counts = train.groupBy(label).agg(F.count("*").alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    freq = counts.crossJoin(total).select(label, (F.col("_n") / F.col("_total")).alias("_p"))
-    joined = scored.join(F.broadcast(freq), label, "left")
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    freq = counts.select(label, (F.col("_n") / F.lit(max(total, 1))).alias("_p"))
+    joined = scored.join(broadcast_if_small(freq, 1_000_000), label, "left")
     p = F.coalesce(F.col("_p"), F.lit(0.0))
     loss = -F.log(F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps)))
     return joined.groupBy(by).agg(F.avg(loss).alias("baseline"))
@@ -131,10 +131,9 @@ def project_expr(vector: Column | str, matrix: Column) -> Column:
 
 
 def project_items(items: DataFrame, P: np.ndarray) -> DataFrame:
-    """Items with ``vector`` replaced by ``P x`` (the matrix rides along as one broadcast row)."""
-    spark = items.sparkSession
-    mat = spark.createDataFrame([([[float(v) for v in row] for row in P],)], "_P array<array<double>>")
-    return items.crossJoin(F.broadcast(mat)).withColumn("vector", project_expr("vector", F.col("_P"))).drop("_P")
+    """Items with ``vector`` replaced by ``P x``; the matrix is a constant of the plan."""
+    matrix = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in P])
+    return items.withColumn("vector", project_expr("vector", matrix))
 
 
 def fit_episodic_projection(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.common import array_sum
@@ -19,13 +19,12 @@ from modelyard.common import array_sum
 EPSILON = 1e-7
 
 
-def _params(spark, W: Sequence[Sequence[float]], b: Sequence[float] | None, u: Sequence[float]) -> DataFrame:
-    dim = len(u)
-    bias = list(b) if b is not None else [0.0] * dim
-    return spark.createDataFrame(
-        [([[float(v) for v in row] for row in W], [float(v) for v in bias], [float(v) for v in u])],
-        "att_W array<array<double>>, att_b array<double>, att_u array<double>",
-    )
+def _matrix_literal(rows: Sequence[Sequence[float]]) -> Column:
+    return F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in rows])
+
+
+def _vector_literal(values: Sequence[float]) -> Column:
+    return F.array(*[F.lit(float(v)) for v in values])
 
 
 def attention_weights(
@@ -40,14 +39,17 @@ def attention_weights(
     steps.  Scores are shifted by ``c = max(0, max s)`` and the epsilon scaled by
     ``e^-c``: the same value, without overflow for large scores.
     """
-    params = F.broadcast(_params(steps.sparkSession, W, b, u))
+    # The parameters are literals: Catalyst folds them into constants of the plan.
+    W_lit = _matrix_literal(W)
+    b_lit = _vector_literal(list(b) if b is not None else [0.0] * len(u))
+    u_lit = _vector_literal(u)
     x = F.col("vector")
     hidden = F.transform(
-        F.col("att_W"),
-        lambda row, j: F.tanh(array_sum(F.zip_with(row, x, lambda a, v: a * v)) + F.col("att_b")[j]),
+        W_lit,
+        lambda row, j: F.tanh(array_sum(F.zip_with(row, x, lambda a, v: a * v)) + b_lit[j]),
     )
-    score = array_sum(F.zip_with(F.col("att_u"), hidden, lambda a, h: a * h))
-    scored = steps.crossJoin(params).withColumn("score", score).drop("att_W", "att_b", "att_u")
+    score = array_sum(F.zip_with(u_lit, hidden, lambda a, h: a * h))
+    scored = steps.withColumn("score", score)
     group = Window.partitionBy("group_id")
     valid = F.coalesce(F.col("valid"), F.lit(True))
     shift = F.greatest(F.lit(0.0), F.coalesce(F.max(F.when(valid, F.col("score"))).over(group), F.lit(0.0)))
