@@ -318,3 +318,44 @@ def summarize_episodes(metrics: DataFrame) -> DataFrame:
         F.avg("loss").alias("loss"),
         (100.0 * F.avg("accuracy")).alias("accuracy_pct"),
     )
+
+
+def one_hot_labels(df: DataFrame, classes: DataFrame, label_col: str = "label") -> DataFrame:
+    """Adds ``label_idx`` and ``one_hot`` (one 0/1 per class, in the sorted order of ``classes``).
+
+    ``classes`` is :func:`distinct_classes` output; it is broadcast when small.
+    Labels absent from it get nulls.
+    """
+    k = classes.count()
+    index = broadcast_if_small(classes.select(F.col("label").alias(label_col), F.col("idx").alias("label_idx")), BROADCAST_ROWS)
+    joined = df.join(index, label_col, "left")
+    one_hot = F.when(
+        F.col("label_idx").isNotNull(),
+        F.transform(F.sequence(F.lit(0), F.lit(max(k - 1, 0))), lambda i: (i == F.col("label_idx")).cast("int")),
+    )
+    if k == 0:
+        one_hot = F.lit(None).cast("array<int>")
+    return joined.withColumn("one_hot", one_hot)
+
+
+def class_members(items: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Items whose label is chosen; with ``episode_id`` in ``chosen``, one row per episode and member.
+
+    Without episodes this is a semi-join, so no item is repeated.  For many
+    episodes prefer :func:`sample_episodes`, which never joins whole classes.
+    """
+    if "episode_id" in chosen.columns:
+        return items.join(chosen.select("episode_id", "label"), "label", "inner")
+    return items.join(chosen.select("label").distinct(), "label", "left_semi")
+
+
+def prototype_distances(queries: DataFrame, prototypes: DataFrame, squared: bool = False) -> DataFrame:
+    """Distance from every query to every prototype of its episode: ``episode_id, item_id, candidate, distance``.
+
+    ``queries`` has ``episode_id, item_id, label, vector``; ``prototypes`` has
+    ``episode_id, label, prototype``.  Each query is compared inside its own row
+    with its episode's stacked prototypes.
+    """
+    matrices = prototype_matrix(prototypes)
+    scored = score_queries(queries, matrices, squared=squared)
+    return distance_rows(scored).select("episode_id", "item_id", "candidate", "distance")

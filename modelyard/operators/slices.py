@@ -304,3 +304,13 @@ def pixel_features(slices: DataFrame, holdout: int = 1, indexes: Sequence[int] =
         F.array(F.col("p.intensity"), F.col("p.local_mean")).alias("vector"),
         F.col("p.label").cast("int").alias("label"),
     )
+
+
+def scale_intensity(slices: DataFrame, col: str = "image", divisor: float = 255.0, out: str | None = None) -> DataFrame:
+    """Intensities divided by ``divisor`` (to [0, 1] for 8-bit scans)."""
+    return slices.withColumn(out or col, scale_expr(col, divisor))
+
+
+def binarize_masks(slices: DataFrame, col: str = "fluid_mask", out: str = "mask") -> DataFrame:
+    """Adds the binary mask: 0 where the raw label is exactly 0, else 1 (NaN and negatives included)."""
+    return slices.withColumn(out, binarize_expr(col))

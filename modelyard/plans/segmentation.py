@@ -92,3 +92,10 @@ def segmentation_scores(spark: SparkSession, tables_dir: str, model_path: str) -
     prepared = prepared_slices(spark, tables_dir)
     scores = segment_slices(prepared, load_unet(spark, model_path))
     return scores.join(prepared.select("subject_id", "slice_idx", "split", "mask"), ["subject_id", "slice_idx"])
+
+
+def scan_volume_slices(spark: SparkSession, folder: str, indexes=S.ANNOTATED_SLICES) -> DataFrame:
+    """The annotated slices of every volume file in ``folder``, ready for :func:`modelyard.operators.slices.prepare_slices`."""
+    from modelyard.sources.volumes import read_volumes
+
+    return read_volumes(spark, folder, slice_indexes=indexes)

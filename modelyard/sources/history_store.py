@@ -66,7 +66,9 @@ class HistoryStore:
         return _exists(self.spark, os.path.join(self.history_path, "_SUCCESS"))
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        writer = df.repartition("run_id").write.mode("overwrite").partitionBy("run_id")
+        # Spread by run and epoch: a run holding a large share of the events is
+        # written by many tasks, each adding files to that run's folder.
+        writer = df.repartition("run_id", "epoch").write.mode("overwrite").partitionBy("run_id")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)

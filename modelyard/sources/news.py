@@ -83,3 +83,30 @@ def validate_corpus(corpus: DataFrame, num_categories: int = DECLARED_CLASSES) -
 def write_corpus(corpus: DataFrame, path: str) -> None:
     """Write the corpus table; overwriting makes a rerun or restart give the same table."""
     corpus.write.mode("overwrite").parquet(path)
+
+
+def read_jsonl_corpus(spark: SparkSession, path: str, schema: T.StructType = NEWS_SCHEMA, id_col: str = "record_id") -> DataFrame:
+    """JSON-lines records with the declared schema and a row id.
+
+    When the records carry no ``id_col`` value, ids are the 0-based line order over
+    the files (file path, block start, position), ranked without a single-task
+    window.
+    """
+    from modelyard.common import global_rank
+
+    records = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    if id_col in records.columns and records.where(F.col(id_col).isNull()).limit(1).count() == 0:
+        return records
+    ordered = records.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    ranked = global_rank(ordered, ["_file", "_block", "_pos"], "_line")
+    return ranked.withColumn(id_col, (F.col("_line") - 1).cast("long")).drop("_file", "_block", "_pos", "_line")
+
+
+def compose_text(records: DataFrame, first: str = "headline", second: str = "short_description", out: str = "text", sep: str = ". ") -> DataFrame:
+    """Adds ``out = first + sep + second`` (null when either part is null)."""
+    return records.withColumn(out, compose_text_expr(F.col(first), F.col(second), sep))
