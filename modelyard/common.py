@@ -198,3 +198,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition only when ``df`` has fewer partitions than the session runs at once.
+
+    A large input already arrives in many splits and is left as it is.  A small
+    file read as one split (one Parquet row group) would otherwise put all of a
+    job's per-row Python work (decoding, resizing, scoring) on one core.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.common import array_sum, ship_package, tensor, unit_draw
+from modelyard.common import array_sum, ship_package, spread, tensor, unit_draw
 from modelyard.functions.images import resize_bilinear
 
 # Depth slices of each volume that carry manual fluid annotations.
@@ -102,7 +102,7 @@ def resize_slices(
     ship_package(slices.sparkSession)
     img = resize_udf(*image_hw)(scale_expr("image"), F.col("height"), F.col("width"))
     msk = resize_udf(*mask_hw, threshold=MASK_THRESHOLD)(binarize_expr("fluid_mask"), F.col("height"), F.col("width"))
-    return slices.withColumn("image_r", img).withColumn("mask_r", msk)
+    return spread(slices).withColumn("image_r", img).withColumn("mask_r", msk)
 
 
 def subject_holdout(slices: DataFrame, n: int = 1) -> DataFrame:
