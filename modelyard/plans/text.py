@@ -270,3 +270,25 @@ def document_scores(spark: SparkSession, tables_dir: str, model_path: str) -> Da
     table = EM.build_embedding_table(vocab, _vectors(spark, tables_dir), VECTOR_DIM, SEED)
     scored = score_documents(written, weights, table, names, kind, gate, keys=("doc_id", "label", "split"))
     return scored
+
+
+def news_category_baseline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A softmax layer on mean pretrained word vectors: how separable are the news categories?
+
+    Each encoded document becomes the mean of its kept tokens' frozen vectors
+    (pretrained where the word has one, the seeded draw otherwise).  MLlib fits a
+    multinomial layer on the training split; the report gives per split the
+    clipped cross-entropy, accuracy, document count and the cross-entropy of
+    predicting the training class frequencies.  Weights are written as named
+    tensors beside the report.
+    """
+    from modelyard.models.fitting import fit_and_evaluate_softmax
+    from modelyard.models.scoring import mean_pool_documents
+
+    out, written = _dataset_tables(spark, tables_dir)
+    vocab = spark.read.parquet(f"{out}/vocabulary")
+    table = EM.build_embedding_table(vocab, _vectors(spark, tables_dir), VECTOR_DIM, SEED)
+    pooled = mean_pool_documents(written, table, keys=("doc_id", "label_idx", "split"))
+    rows = pooled.select("split", F.col("label_idx").alias("label"), "vector")
+    report = fit_and_evaluate_softmax(rows, f"{out}/category_baseline", l2=1e-4, max_iter=100)
+    return report.select("split", "loss", "accuracy", "n", "baseline")

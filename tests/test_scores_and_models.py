@@ -106,3 +106,14 @@ def test_episode_gradient_matches_finite_differences():
             down = M.episode_gradient(support, support_y, query, query_y, Q)[0]
             assert grad[i, j] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-7)
     assert loss > 0
+
+
+def test_news_category_baseline_counts(spark, small_tables):
+    from modelyard.plans import text
+
+    report = {r["split"]: r for r in text.news_category_baseline_fit(spark, small_tables).collect()}
+    labelled = text.labelled_corpus(spark, small_tables).count()
+    assert set(report) == {"train", "val"}
+    assert report["train"]["n"] + report["val"]["n"] == labelled
+    assert report["val"]["n"] == labelled // 5
+    assert all(math.isfinite(r["loss"]) and math.isfinite(r["baseline"]) for r in report.values())
