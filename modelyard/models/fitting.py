@@ -4,8 +4,9 @@
   distributed L-BFGS solver); only the fitted ``[K, F]`` weights reach the driver.
 * :func:`fit_episodic_projection` fits a linear map of embeddings by episodic SGD
   with momentum.  Spark samples all episodes over the whole table; the
-  sequential steps run in one executor task over those bounded episodes, and
-  only the small matrix and the step history reach the driver.
+  sequential steps run in chunks, one executor task per chunk of bounded
+  episodes, and only the small matrix, its velocity and the step history pass
+  through the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.common import array_sum, array_width, broadcast_if_small, ship_package
+from modelyard.common import array_sum, array_width, broadcast_if_small, ship_package, work_path
 from modelyard.models.checkpoint import numpy_to_weights
 from modelyard.operators import episodes as E
 
@@ -89,17 +90,17 @@ def episode_gradient(support: np.ndarray, support_y: np.ndarray, query: np.ndarr
     return loss, accuracy, grad
 
 
-def _sgd_task(out_dim: int, dim: int, lr: float, momentum: float):
+def _sgd_task(P0: np.ndarray, velocity0: np.ndarray, lr: float, momentum: float):
     """A group function running episodic SGD with momentum over the steps it is given.
 
-    The group holds one packed row per step (its episode), sorted here by step.
-    It yields one history row per step and a last row carrying the fitted matrix.
+    The group holds one packed row per step (its episode), sorted here by step,
+    and starts from ``P0`` and ``velocity0``.  It yields one history row per step
+    and a last row (step -1) carrying the matrix and the velocity it ends with.
     """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("step")
-        P = np.eye(out_dim, dim)
-        velocity = np.zeros_like(P)
+        P, velocity = P0.copy(), velocity0.copy()
         steps, losses, accs = [], [], []
         for step, members in zip(pdf["step"], pdf["members"]):
             roles = np.array([m["role"] for m in members])
@@ -118,6 +119,7 @@ def _sgd_task(out_dim: int, dim: int, lr: float, momentum: float):
                 "loss": losses + [None],
                 "accuracy": accs + [None],
                 "weights": [None] * len(steps) + [P.ravel().tolist()],
+                "velocity": [None] * len(steps) + [velocity.ravel().tolist()],
             }
         )
 
@@ -146,35 +148,45 @@ def fit_episodic_projection(
     n_support: int,
     n_query: int,
     seed: int,
+    chunk_steps: int = 1000,
 ) -> tuple[np.ndarray, pd.DataFrame]:
     """SGD with momentum on one seeded episode per step; returns ``P`` and the step history.
 
     Spark draws every step's episode in one job over the whole item table (class
-    ranks, seeded picks, joins to the vectors) and packs each episode into one
-    row.  The steps themselves are sequential, so they run as one task: the
-    episodes it receives number ``steps`` and hold at most ``n_way * (n_support +
-    n_query)`` vectors each, a size fixed by the parameters, whatever the size of
-    ``items``.  Only the fitted ``[out_dim, dim]`` matrix and the step history
-    come back to the driver.
+    ranks, seeded picks, joins to the vectors), packs each episode into one row
+    and writes them partitioned by chunk of ``chunk_steps`` steps.  The steps are
+    sequential, so each chunk runs as one task over its episodes, which hold at
+    most ``chunk_steps * n_way * (n_support + n_query)`` vectors whatever the
+    size of ``items``.  Between chunks only the ``[out_dim, dim]`` matrix and its
+    velocity pass through the driver, as in MLlib's iterative solvers.
     """
-    ship_package(items.sparkSession)
+    spark = items.sparkSession
+    ship_package(spark)
     dim = array_width(items, "vector")
     members = E.sample_episodes(items, steps, n_way, n_support, n_query, seed)
     label_type = members.schema["label"].dataType.simpleString()
     packed = members.groupBy(F.col("episode_id").alias("step")).agg(
         F.collect_list(F.struct("role", F.col("label").cast(label_type).alias("label"), "vector")).alias("members")
     )
-    result = (
-        packed.groupBy(F.lit(0).alias("_fit"))
-        .applyInPandas(
-            _sgd_task(out_dim, dim, lr, momentum), "step long, loss double, accuracy double, weights array<double>"
+    path = work_path(spark, "episodes")
+    packed.withColumn("chunk", (F.col("step") / chunk_steps).cast("long")).write.partitionBy("chunk").parquet(path)
+    episodes = spark.read.parquet(path)
+    P, velocity = np.eye(out_dim, dim), np.zeros((out_dim, dim))
+    history: list[tuple[int, float, float]] = []
+    schema = "step long, loss double, accuracy double, weights array<double>, velocity array<double>"
+    for chunk in range((steps + chunk_steps - 1) // chunk_steps):
+        result = (
+            episodes.where(F.col("chunk") == chunk)
+            .drop("chunk")
+            .groupBy(F.lit(chunk).alias("_chunk"))
+            .applyInPandas(_sgd_task(P, velocity, lr, momentum), schema)
+            .collect()
         )
-        .collect()
-    )
-    fitted = [r for r in result if r["step"] < 0]
-    P = np.asarray(fitted[0]["weights"], dtype=np.float64).reshape(out_dim, dim)
-    history = sorted((r["step"], r["loss"], r["accuracy"]) for r in result if r["step"] >= 0)
-    return P, pd.DataFrame(history, columns=["step", "loss", "accuracy"])
+        last = [r for r in result if r["step"] < 0][0]
+        P = np.asarray(last["weights"], dtype=np.float64).reshape(out_dim, dim)
+        velocity = np.asarray(last["velocity"], dtype=np.float64).reshape(out_dim, dim)
+        history.extend((r["step"], r["loss"], r["accuracy"]) for r in result if r["step"] >= 0)
+    return P, pd.DataFrame(sorted(history), columns=["step", "loss", "accuracy"])
 
 
 def projection_weights(spark: SparkSession, P: np.ndarray, name: str = "projection.weight") -> DataFrame:

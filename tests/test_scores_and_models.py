@@ -117,3 +117,11 @@ def test_news_category_baseline_counts(spark, small_tables):
     assert report["train"]["n"] + report["val"]["n"] == labelled
     assert report["val"]["n"] == labelled // 5
     assert all(math.isfinite(r["loss"]) and math.isfinite(r["baseline"]) for r in report.values())
+
+
+def test_episodic_fit_is_the_same_in_chunks(spark):
+    items = _separable(spark, n=120, dim=4, classes=4).drop("split")
+    P1, h1 = M.fit_episodic_projection(items, 3, 12, 0.05, 0.9, 3, 2, 2, 7)
+    P2, h2 = M.fit_episodic_projection(items, 3, 12, 0.05, 0.9, 3, 2, 2, 7, chunk_steps=5)
+    assert np.allclose(P1, P2)
+    assert h1["step"].tolist() == list(range(12)) and np.allclose(h1["loss"], h2["loss"])
