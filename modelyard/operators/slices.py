@@ -155,7 +155,8 @@ def align_pixels(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per pixel: ``scan_id, y, x, logits`` (one per channel) and its true ``label``.
 
     ``scores`` has ``scan_id`` and channel-first ``scores`` tensors ``[C, H, W]``;
-    ``labels`` has ``scan_id`` and a row-major integer ``label_map`` of ``H * W``.
+    ``labels`` has ``scan_id`` and a row-major integer ``label_map`` of ``H * W``;
+    its other columns (such as ``split``) are carried to every pixel.
     Pixel structs are built inside the row and then exploded, so no pixel row
     carries the whole score map.
     """
@@ -173,7 +174,8 @@ def align_pixels(scores: DataFrame, labels: DataFrame) -> DataFrame:
         )
 
     pixels = F.transform(F.sequence(F.lit(0), hw - 1), pixel)
-    return joined.select("scan_id", F.inline(pixels))
+    carried = [c for c in labels.columns if c not in ("scan_id", "label_map")]
+    return joined.select("scan_id", *carried, F.inline(pixels))
 
 
 def predict_masks(scores: DataFrame) -> DataFrame:

@@ -99,3 +99,28 @@ def scan_volume_slices(spark: SparkSession, folder: str, indexes=S.ANNOTATED_SLI
     from modelyard.sources.volumes import read_volumes
 
     return read_volumes(spark, folder, slice_indexes=indexes)
+
+
+def segmentation_evaluation(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Per split: mean pixel cross-entropy and pixel accuracy of a U-Net's scores against the masks.
+
+    Scores come from :func:`segmentation_scores`; each slice's ``[C, 196, 196]``
+    scores are aligned with its 196x196 prepared mask (truncated to an integer
+    label), and every pixel counts equally, with no class weights.
+    """
+    scored = segmentation_scores(spark, tables_dir, model_path).select(
+        (F.col("subject_id") * 100 + F.col("slice_idx")).alias("scan_id"),
+        "split",
+        "scores",
+        F.transform("mask.data", lambda v: v.cast("int")).alias("label_map"),
+    )
+    out = work_path(spark, "segmentation_scores")
+    scored.write.parquet(out)
+    staged = spark.read.parquet(out)
+    pixels = S.align_pixels(staged.select("scan_id", "scores"), staged.select("scan_id", "split", "label_map"))
+    hit = (F.array_position("logits", F.array_max("logits")) - 1 == F.col("label")).cast("double")
+    return pixels.groupBy("split").agg(
+        F.avg(S.pixel_loss_expr("logits", "label")).alias("loss"),
+        F.avg(hit).alias("accuracy"),
+        F.count("*").alias("n_pixels"),
+    )
