@@ -251,7 +251,8 @@ def document_scores(spark: SparkSession, tables_dir: str, model_path: str) -> Da
     The documents are the encoded training set of :func:`text_dataset_build`; the
     frozen embedding layer is the pretrained vector of each vocabulary word, or a
     seeded draw, as :func:`embedding_table_build` makes it.  The model's config
-    names the recurrent layer (``rnn``: lstm or gru) and its gate (``gate``).
+    names the recurrent layer (``rnn``: lstm or gru), its gate (``gate``) and
+    whether padding is masked (``masked``, default true).
     Returns ``doc_id, label, split, probs, predicted, sentence_attention,
     word_attention``; ``probs`` follows the sorted class index.
     """
@@ -268,7 +269,8 @@ def document_scores(spark: SparkSession, tables_dir: str, model_path: str) -> Da
     dense = config["dense"]
     load_model(spark, model_path, document_model_shapes(VECTOR_DIM, units, dense, len(names), kind))
     table = EM.build_embedding_table(vocab, _vectors(spark, tables_dir), VECTOR_DIM, SEED)
-    scored = score_documents(written, weights, table, names, kind, gate, keys=("doc_id", "label", "split"))
+    masked = bool(config.get("masked", True))
+    scored = score_documents(written, weights, table, names, kind, gate, keys=("doc_id", "label", "split"), masked=masked)
     return scored
 
 
