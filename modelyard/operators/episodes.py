@@ -37,10 +37,14 @@ def distinct_classes(df: DataFrame, label_col: str = "label") -> DataFrame:
 def rank_members(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give every item a global rank in (label, item_id) order.
 
+    Items without a label or without a vector cannot take part in an episode and
+    are left out.
+
     Returns the ranked items and a class table ``(label, idx, start, size)`` in which
     the members of a class hold ranks ``start + 1 .. start + size``.
     """
-    ranked = global_rank(items.where(F.col("label").isNotNull()), ["label", "item_id"], "member_rank")
+    usable = items.where(F.col("label").isNotNull() & F.col("vector").isNotNull())
+    ranked = global_rank(usable, ["label", "item_id"], "member_rank")
     classes = ranked.groupBy("label").agg(
         (F.min("member_rank") - 1).alias("start"), F.count("*").alias("size")
     )
