@@ -86,7 +86,8 @@ def episode_gradient(support: np.ndarray, support_y: np.ndarray, query: np.ndarr
     accuracy = float((pred == query_y).mean())
     # d loss_q / d dist_qk = target - p;  d dist / d P = (P v) v^T / dist.
     coef = (target - np.exp(logp)) / np.maximum(dist, 1e-12) / n  # [Q, K]
-    grad = np.einsum("qk,qkd,qkf->df", coef, proj, diff)
+    weighted = (coef[:, :, None] * proj).reshape(-1, proj.shape[2])  # [Q*K, D]
+    grad = weighted.T @ diff.reshape(-1, diff.shape[2])  # one matrix product: [D, F]
     return loss, accuracy, grad
 
 

@@ -7,7 +7,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from modelyard.functions import scores as SC
 from modelyard.models import checkpoint as CK
