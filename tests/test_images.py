@@ -199,3 +199,23 @@ def test_pixel_features_match_numpy(spark):
                 assert r["vector"][1] == pytest.approx(padded[y : y + 3, x : x + 3].mean())
                 assert r["label"] == (0 if mask[y * w + x] == 0 else 1)
                 assert r["split"] == ("val" if subject == 2 else "train")
+
+
+def test_read_image_tree_from_folders(spark, scratch_dir):
+    import os
+
+    grey = np.full((10, 12), 200, dtype=np.uint8)
+    root = os.path.join(scratch_dir, "strokes_train")
+    for alphabet, character in (("Latin", "character01"), ("Greek", "character02")):
+        folder = os.path.join(root, alphabet, character)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "0001_01.png"), "wb") as fh:
+            fh.write(_png(grey))
+    with open(os.path.join(root, "Latin", "notes.txt"), "w") as fh:
+        fh.write("made-up notes beside the character folders")
+    files = G.read_image_tree(spark, root)
+    good, bad = G.split_decoded(G.decode_glyphs(files))
+    assert sorted(r["label"] for r in good.collect()) == ["Greek_character02_0", "Latin_character01_0"]
+    assert {r["root"] for r in good.collect()} == {"strokes_train"}
+    assert all(r["image"]["data"] == [200.0] * (28 * 28 * 3) for r in good.collect())
+    assert [r["path"].endswith("notes.txt") for r in bad.collect()] == [True]

@@ -172,6 +172,8 @@ def test_embedding_table_and_coverage(spark):
     r = report.first()
     assert (r["total_words"], r["absent_words"], round(r["absent_pct"], 2)) == (8, 5, 62.5)
     assert sorted(x["word"] for x in absent.collect()) == ["dogs", "fun", "its", "nap", "news"]
+    c = EM.embedding_coverage(vocab, vectors, compat=True)[0].first()
+    assert (c["total_words"], c["absent_words"], round(c["absent_pct"], 2)) == (9, 6, 66.67)
     table = {r["token_id"]: r for r in EM.build_embedding_table(vocab, vectors, 2, 3).collect()}
     assert set(table) == set(range(0, 10))
     assert table[2]["vector"] == [1.0, 1.0] and table[2]["pretrained"]
