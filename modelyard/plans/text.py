@@ -205,8 +205,13 @@ def embedding_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embedding_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coverage report; the absent words are written as a side table."""
-    report, absent = EM.embedding_coverage(full_vocabulary(spark, tables_dir), _vectors(spark, tables_dir))
+    """Coverage report; the absent words are written as a side table.
+
+    Coverage needs only the distinct words of the labelled corpus, not their ids,
+    so the word counts are used directly and no global ranking is run.
+    """
+    words = V.word_counts(tokens_of(labelled_corpus(spark, tables_dir))).select("word")
+    report, absent = EM.embedding_coverage(words, _vectors(spark, tables_dir))
     out = work_path(spark, "embedding_coverage")
     absent.write.mode("overwrite").parquet(f"{out}/absent_words")
     return report
