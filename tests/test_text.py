@@ -181,3 +181,26 @@ def test_embedding_table_and_coverage(spark):
     assert not table[5]["pretrained"] and all(0.0 <= v < 1.0 for v in drawn)
     again = {r["token_id"]: r["vector"] for r in EM.build_embedding_table(vocab, vectors, 2, 3).collect()}
     assert again[5] == drawn
+
+
+def test_length_quantiles_exact_and_approximate(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for d in range(60):
+        sentences = [" ".join(["w"] * int(rng.integers(1, 30))) + "." for _ in range(int(rng.integers(1, 6)))]
+        rows.append((d, " ".join(sentences)))
+    rows.append((99, None))
+    docs = T.clean_text(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    exact = {r["measure"]: (r["value"], r["n"]) for r in C.length_quantiles(docs, 0.95).collect()}
+    approx = {r["measure"]: (r["value"], r["n"]) for r in C.length_quantiles_approx(docs, 0.95).collect()}
+    words = sorted(len(s.split()) for _, t in rows[:-1] for s in t.split(". "))
+    per_doc = sorted(t.count(".") for _, t in rows[:-1])
+
+    def disc(values):
+        return values[int(np.ceil(0.95 * len(values))) - 1]
+
+    assert exact["words_per_sentence"] == (disc(words), len(words))
+    assert exact["sentences_per_document"] == (disc(per_doc), 60)
+    assert approx == exact
