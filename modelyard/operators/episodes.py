@@ -26,6 +26,9 @@ from modelyard.functions.scores import log_softmax_expr
 # Small tables (class lists, per-episode matrices) are broadcast only below this many rows.
 BROADCAST_ROWS = 200_000
 
+# Item tables with vectors are broadcast only below this many bytes.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def distinct_classes(df: DataFrame, label_col: str = "label") -> DataFrame:
     """Distinct non-null labels with a 0-based ``idx`` in ascending order."""
@@ -92,7 +95,14 @@ def sample_support_query(
         F.when(F.col("pos") < n_support, F.lit("support")).otherwise(F.lit("query")).alias("role"),
         (F.col("start") + F.col("pick.i") + 1).alias("member_rank"),
     )
+    # Picks are small rows, so they are the ones hash-partitioned by episode; when
+    # the member table is small enough in bytes it is broadcast, the join keeps that
+    # partitioning, and per-episode work downstream never shuffles vectors.
+    picks = picks.repartition("episode_id")
     members = ranked.drop("label")
+    if "vector" in members.columns:
+        width = array_width(members, "vector")
+        members = broadcast_if_small(members, max(1, BROADCAST_BYTES // (8 * width + 64)))
     return picks.join(members, "member_rank").drop("member_rank")
 
 
