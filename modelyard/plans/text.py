@@ -296,6 +296,9 @@ def news_category_baseline_fit(spark: SparkSession, tables_dir: str) -> DataFram
     vocab = spark.read.parquet(f"{out}/vocabulary")
     table = EM.build_embedding_table(vocab, _vectors(spark, tables_dir), VECTOR_DIM, SEED)
     pooled = mean_pool_documents(written, table, keys=("doc_id", "label_idx", "split"))
-    rows = pooled.select("split", F.col("label_idx").alias("label"), "vector")
+    # Fitting, scoring and the baseline each read the document vectors: write them once.
+    pooled.write.mode("overwrite").parquet(f"{out}/document_vectors")
+    vectors = spark.read.parquet(f"{out}/document_vectors")
+    rows = vectors.select("split", F.col("label_idx").alias("label"), "vector")
     report = fit_and_evaluate_softmax(rows, f"{out}/category_baseline", l2=1e-4, max_iter=100)
     return report.select("split", "loss", "accuracy", "n", "baseline")
