@@ -70,6 +70,28 @@ def budget_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return ends.select("source", (F.col("_prefix") + taken).alias("_below"))
 
 
+def hash_place(seed: int, key: Column) -> Column:
+    """A document's place in the fixed random order."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), key), 64 - DIGIT_BITS * LEVELS)
+
+
+def mix_plan(sized: DataFrame, weights: DataFrame | None, cycle: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """For each source of ``sized`` (``source``, ``size``, ``_hash``) its size, target and threshold."""
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    if weights is None:
+        turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
+        sources = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, cycle)), turn + 1))
+    else:
+        known = weights.select(F.col("source").alias("_source"), F.col("weight").cast("double"))
+        sources = sources.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)).cast("long")
+    sources = share_by_weight(sources, share, most).withColumn("_whole", whole)
+    sources = stage_table(sources.withColumn("_budget", F.col("target") - F.col("_whole") * F.col("source_size")), "sources")
+    thresholds = budget_thresholds(sized, sources.where("_budget > 0")).withColumnRenamed("source", "_source")
+    joined = sources.join(thresholds, F.col("source").eqNullSafe(F.col("_source")), "left")
+    return joined.select(F.col("source").alias("_source"), "source_size", "target", "_whole", F.coalesce("_below", F.lit(0)).alias("_below"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame | None = None,
@@ -88,26 +110,31 @@ def mix_sources(
     empty texts have size 0. Rows with equal ids have equal hashes and go together, which is
     as close to the target as they allow. An empty table gives an empty result.
     """
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), F.col(id_col)), 64 - DIGIT_BITS * LEVELS)
-    sized = stage_table(docs.select(F.col(id_col), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), place.alias("_hash")), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    if weights is None:
-        turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-        sources = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, cycle)), turn + 1))
-    else:
-        known = weights.select(F.col("source").alias("_source"), F.col("weight").cast("double"))
-        sources = sources.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0)).cast("long")
-    sources = stage_table(
-        share_by_weight(sources, share, most).withColumn("_whole", whole).withColumn("_budget", F.col("target") - F.col("_whole") * F.col("source_size")), "sources"
-    )
-    thresholds = budget_thresholds(sized, sources.where("_budget > 0")).withColumnRenamed("source", "_source")
-    plan = sources.join(thresholds, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "_whole", F.coalesce("_below", F.lit(0)).alias("_below")
-    )
-    return sized.join(broadcast_if_small(plan, 10_000), F.col("source").eqNullSafe(F.col("_source"))).select(
-        id_col, "source", "size", "source_size", "target", (F.col("_whole") + (F.col("_hash") < F.col("_below")).cast("long")).alias("copies")
-    )
+    place = hash_place(seed, F.col(id_col)).alias("_hash")
+    sized = stage_table(docs.select(F.col(id_col), F.col("source").cast("string"), word_count(F.col("text")).alias("size"), place), "sizes")
+    plan = broadcast_if_small(mix_plan(sized, weights, cycle, share, most), 10_000)
+    copies = F.col("_whole") + (F.col("_hash") < F.col("_below")).cast("long")
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(id_col, "source", "size", "source_size", "target", copies.alias("copies"))
+
+
+def take_mix(
+    docs: DataFrame,
+    weights: DataFrame | None = None,
+    cycle: tuple[float, ...] = (5.0, 2.0, 1.0),
+    share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 42,
+) -> DataFrame:
+    """The rows of ``docs`` as often as :func:`mix_sources` takes them, all columns as they are.
+
+    Only the thresholds are joined to the texts, which stay where they are.
+    """
+    place = hash_place(seed, F.col("doc_id"))
+    sized = stage_table(docs.select(F.col("source").cast("string"), word_count(F.col("text")).alias("size"), place.alias("_hash")), "sizes")
+    plan = mix_plan(sized, weights, cycle, share, most).select("_source", "_whole", "_below")
+    copies = (F.col("_whole") + (place < F.col("_below")).cast("long")).cast("int")
+    joined = docs.join(broadcast_if_small(plan, 10_000), F.col("source").cast("string").eqNullSafe(F.col("_source")))
+    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*(docs[c] for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
