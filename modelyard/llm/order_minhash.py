@@ -112,27 +112,28 @@ def next_documents(docs: DataFrame) -> DataFrame:
 
 
 def half_replaced(docs: DataFrame, following: DataFrame) -> DataFrame:
-    """``docs`` with ``next_id`` and ``edited``: the text with its last half replaced by the start of the next document's."""
-    heads = following.select(F.col("doc_id").alias("_id"), "next_id", F.floor(F.col("n_chars") / 2).cast("int").alias("_half"))
-    starts = docs.select(F.col("doc_id").alias("next_id"), "text").join(heads, "next_id").select("_id", "next_id", F.substring("text", F.lit(1), F.col("_half")).alias("_start"))
-    starts = starts.groupBy("_id", "next_id").agg(F.max("_start").alias("_start"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("_start", F.lit(1), half))
-    return docs.join(starts, F.col("doc_id") == F.col("_id")).withColumn("edited", edited).drop("_id", "_start")
+    """``docs`` (``doc_id``, ``text``, ``own``) with the next document's ``own`` as ``next`` and ``edited``.
+
+    ``edited`` is the text with its last half replaced by the start of the next document's. Both
+    joins read the same shuffle of the texts, and only the starts are moved once more.
+    """
+    heads = following.select(F.col("doc_id").alias("_id"), F.col("next_id"), F.floor(F.col("n_chars") / 2).cast("int").alias("_half"))
+    start = F.struct(F.substring("text", F.lit(1), F.col("_half")).alias("start"), F.col("own").alias("own"))
+    starts = docs.join(heads, F.col("doc_id") == F.col("next_id")).select("_id", start.alias("_next")).groupBy("_id").agg(F.max("_next").alias("_next"))
+    n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("_next.start", F.lit(1), half))
+    return docs.join(starts, F.col("doc_id") == F.col("_id")).select("doc_id", n.cast("long").alias("n_chars"), "own", F.col("_next.own").alias("next"), edited.alias("edited"))
 
 
 def document_edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how they tell a half-replaced text from the next document's."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    docs = docs.withColumn("n_chars", F.length("text"))
-    both = half_replaced(docs, next_documents(docs)).withColumn("edited_sha256", F.sha2("edited", 256))
-    both = add_fingerprint(add_fingerprint(both, "text", "own"), "edited", "other")
-    both = stage_table(both.select("doc_id", "next_id", F.col("n_chars").cast("long"), "edited_sha256", "own", "other"), "fingerprints")
-    following = both.groupBy(F.col("doc_id").alias("next_id")).agg(F.max("own").alias("next"))
-    return both.join(following, "next_id").select(
+    following = next_documents(docs.select("doc_id", F.length("text").alias("n_chars")))
+    both = half_replaced(add_fingerprint(docs, "text", "own"), stage_table(following, "following"))
+    return add_fingerprint(both, "edited", "other").select(
         "doc_id",
         "n_chars",
-        "edited_sha256",
+        F.sha2("edited", 256).alias("edited_sha256"),
         hex_text("own").alias("fingerprint"),
         hex_text("other").alias("edited_fingerprint"),
         likeness("own", "other").alias("near_edited"),
