@@ -11,6 +11,7 @@ thing: A-Z in lower case, a space after each word, and an end mark.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -134,6 +135,29 @@ class ByteModel:
         return out
 
 
+def most_frequent(counts: DataFrame, key: str, most: int) -> pa.Table:
+    """The rows of ``counts`` with the largest ``n``, at most ``most``: all rows from some ``n`` on, found without sorting them."""
+    least, rows = 1, 0
+    for n, kinds in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        rows += kinds
+        if rows > most:
+            least = n + 1
+            break
+    return counts.where(F.col("n") >= least).select(key, "n").toArrow()
+
+
+_MODELS: dict[str, tuple[dict[bytes, float], ByteModel]] = {}
+
+
+def worker_models(key: str, shared, order: int) -> tuple[dict[bytes, float], ByteModel]:
+    """Logarithms of word counts, and the byte model; built once in each Python worker from the broadcast counts."""
+    if key not in _MODELS:
+        words, logs, grams, counts = shared.value
+        _MODELS.clear()
+        _MODELS[key] = dict(zip(words.to_pylist(), logs.tolist())), ByteModel(grams, counts, order)
+    return _MODELS[key]
+
+
 def corpus_counts(docs: DataFrame, order: int) -> DataFrame:
     """Counts ``n`` of every ``word`` (the end mark included) and of every ``gram`` of ``order`` + 1 bytes."""
 
@@ -174,7 +198,7 @@ def score_texts(
     docs: DataFrame,
     training: Column,
     order: int = 5,
-    most_grams: int = 4_000_000,
+    most_grams: int = 1_000_000,
     most_words: int = 200_000,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -196,14 +220,14 @@ def score_texts(
     counts = stage_table(corpus_counts(spread(docs.where(training).select(text)), order), "counts")
     words, grams = counts.where("word is not null").select("word", "n"), counts.where("gram is not null").select("gram", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.orderBy(F.desc("n"), "word").limit(most_words).collect()
-    logs = {bytes(r["word"]): float(np.log10(r["n"] + 1)) for r in frequent}
-    top = grams.orderBy(F.desc("n"), "gram").limit(most_grams).toArrow()
-    model = ByteModel(top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float), order)
-    shared = spark.sparkContext.broadcast((logs, model))
+    frequent, top = most_frequent(words, "word", most_words), most_frequent(grams, "gram", most_grams)
+    shared = spark.sparkContext.broadcast(
+        (frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 1.0), top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float))
+    )
+    key = uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, model = shared.value
+        logs, model = worker_models(key, shared, order)
         for batch in batches:
             size, known, base, likely, rare = [], [], [], [], []
             for texts in by_bytes((t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()), 1 << 18):
