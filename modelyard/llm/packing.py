@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None, window: int, end_i
     end, step = packed_ids([end_id]), 4 * window
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder((key,), lambda: ChunkEncoder(shared.value, packed_ids))
+        encoder = worker_encoder((key,), lambda: ChunkEncoder(shared.value))
         for batch in batches:
             row, start, length, crc, total = [], [], [], [], []
             texts, at = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()], 0

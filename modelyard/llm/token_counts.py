@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.common import read_table, ship_package, spread
-from modelyard.llm.chunk_tokens import ChunkEncoder, tokenizer_text, worker_encoder
+from modelyard.llm.chunk_tokens import ChunkEncoder, token_count, tokenizer_text, worker_encoder
 from modelyard.llm.staging import by_bytes
 
 
@@ -54,11 +54,11 @@ def count_tokens(
     ship_package(spark)
     docs = spread(docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text")))
     content = tokenizer_text(tokenizer_path)
-    table = ChunkEncoder(content, len).encode(frequent_chunks(docs, "_text"))
+    table = ChunkEncoder(content, token_count).encode(frequent_chunks(docs, "_text"))
     shared, key = spark.sparkContext.broadcast((content, table)), uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder((key,), lambda: ChunkEncoder(shared.value[0], len, shared.value[1]))
+        encoder = worker_encoder((key,), lambda: ChunkEncoder(shared.value[0], token_count, shared.value[1]))
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             tokens = [sum(values) for some in by_bytes(texts) for values in encoder.values(some)]
