@@ -74,14 +74,3 @@ class ChunkEncoder:
 def packed_ids(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
     return np.array(ids, "<u4").tobytes()
-
-
-_ENCODERS: dict[tuple, ChunkEncoder] = {}
-
-
-def worker_encoder(key: tuple, make: Callable[[], ChunkEncoder]) -> ChunkEncoder:
-    """This Python worker's encoder for ``key``; Spark reuses workers, so its cache outlives a task."""
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = make()
-    return _ENCODERS[key]

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.common import read_table, ship_package, spread
-from modelyard.llm.chunk_tokens import ChunkEncoder, packed_ids, tokenizer_text, worker_encoder
-from modelyard.llm.staging import by_bytes, stage_table
+from modelyard.llm.chunk_tokens import ChunkEncoder, packed_ids, tokenizer_text
+from modelyard.llm.staging import by_bytes, stage_table, worker_object
 
 
 def fullest_multiset(lengths: list[int], counts: dict[int, int], room: int) -> Counter[int]:
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None, window: int, end_i
     end, step = packed_ids([end_id]), 4 * window
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder((key,), lambda: ChunkEncoder(shared.value))
+        encoder = worker_object(key, lambda: ChunkEncoder(shared.value))
         for batch in batches:
             row, start, length, crc, total = [], [], [], [], []
             texts, at = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()], 0

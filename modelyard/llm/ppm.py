@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.common import read_table, ship_package, spread
-from modelyard.llm.staging import by_bytes, stage_table
+from modelyard.llm.staging import by_bytes, stage_table, worker_object
 
 END = b"\n"
 #: Bytes that can follow a context, for the last escape; the end mark is one of them.
@@ -146,16 +146,10 @@ def most_frequent(counts: DataFrame, key: str, most: int) -> pa.Table:
     return counts.where(F.col("n") >= least).select(key, "n").toArrow()
 
 
-_MODELS: dict[str, tuple[dict[bytes, float], ByteModel]] = {}
-
-
-def worker_models(key: str, shared, order: int) -> tuple[dict[bytes, float], ByteModel]:
-    """Logarithms of word counts, and the byte model; built once in each Python worker from the broadcast counts."""
-    if key not in _MODELS:
-        words, logs, grams, counts = shared.value
-        _MODELS.clear()
-        _MODELS[key] = dict(zip(words.to_pylist(), logs.tolist())), ByteModel(grams, counts, order)
-    return _MODELS[key]
+def worker_models(shared, order: int) -> tuple[dict[bytes, float], ByteModel]:
+    """Logarithms of word counts, and the byte model, built from the broadcast counts."""
+    words, logs, grams, counts = shared.value
+    return dict(zip(words.to_pylist(), logs.tolist())), ByteModel(grams, counts, order)
 
 
 def corpus_counts(docs: DataFrame, order: int) -> DataFrame:
@@ -227,7 +221,7 @@ def score_texts(
     key = uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, model = worker_models(key, shared, order)
+        logs, model = worker_object(key, lambda: worker_models(shared, order))
         for batch in batches:
             size, known, base, likely, rare = [], [], [], [], []
             for texts in by_bytes((t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()), 1 << 18):

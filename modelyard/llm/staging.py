@@ -1,9 +1,9 @@
-"""Tables written once to the folder that all executors share, and read back."""
+"""What the operators share: staged tables, texts in bounded lists, and objects kept by Python workers."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +33,17 @@ def by_bytes(texts: Iterable[bytes], limit: int = 4 << 20) -> Iterator[list[byte
         size += len(text)
     if held:
         yield held
+
+
+_KEPT: dict[str, object] = {}
+
+
+def worker_object(key: str, make: Callable[[], object]) -> object:
+    """This Python worker's object for ``key``. Spark reuses workers, so it outlives a task.
+
+    Only the latest one is kept: a job's caches don't take memory from the jobs after it.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.common import read_table, ship_package, spread
-from modelyard.llm.chunk_tokens import ChunkEncoder, token_count, tokenizer_text, worker_encoder
-from modelyard.llm.staging import by_bytes
+from modelyard.llm.chunk_tokens import ChunkEncoder, token_count, tokenizer_text
+from modelyard.llm.staging import by_bytes, worker_object
 
 
 def frequent_chunks(docs: DataFrame, text_col: str = "text", size: int = 32_768, per_task: int = 4_096) -> list[bytes]:
@@ -58,7 +58,7 @@ def count_tokens(
     shared, key = spark.sparkContext.broadcast((content, table)), uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder((key,), lambda: ChunkEncoder(shared.value[0], token_count, shared.value[1]))
+        encoder = worker_object(key, lambda: ChunkEncoder(shared.value[0], token_count, shared.value[1]))
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             tokens = [sum(values) for some in by_bytes(texts) for values in encoder.values(some)]

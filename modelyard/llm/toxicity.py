@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.common import read_table, ship_package, spread, unit_draw
-from modelyard.llm.staging import by_bytes, stage_table
+from modelyard.llm.staging import by_bytes, stage_table, worker_object
 
-#: zstd finds no match in the last bytes of its input and stores what it shortens little as it
-#: is. Padding after each window, the same for both dictionaries, keeps short windows clear of both.
-PADDING = b"\n" * 24
+#: zstd finds no match in the last bytes of a dictionary or an input and stores what it shortens
+#: little as it is. What follows each window and each dictionary keeps short words clear of both.
+PADDING, LAST = b"\n" * 24, bytes(range(1, 9)) * 2
 #: A window counts at each of these differences, in bytes.
 DIFFERENCES = np.arange(2, 8)
 EDGES = b".,;:!?\"'()[]{}*#-_"
@@ -45,11 +45,11 @@ def window_of(word: bytes) -> bytes:
 class WindowScorer:
     """Difference of a window's two compressed lengths, kept for words seen before."""
 
-    def __init__(self, model: ToxicityModel, limit: int = 500_000):
+    def __init__(self, model: ToxicityModel, limit: int = 300_000):
         options = {"write_content_size": False, "write_checksum": False, "write_dict_id": False}
         settings = zstandard.ZstdCompressionParameters.from_level(3, format=zstandard.FORMAT_ZSTD1_MAGICLESS, **options)
         self.by_toxic, self.by_ordinary = (
-            zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d or PADDING, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings)
+            zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d + LAST, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings)
             for d in (model.toxic, model.ordinary)
         )
         self.cache: dict[bytes, int] = {}
@@ -171,7 +171,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scorer = _worker_scorer(key, shared)
+        scorer = worker_object(key, lambda: WindowScorer(shared.value))
         weights, held = np.array(shared.value.weights), []
         for some in by_bytes(t or b"" for t in texts.cast(pa.binary()).to_pylist()):
             held.append(probability(scorer.features(some), weights))
@@ -180,17 +180,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return docs.withColumn(score_col, score(F.col(text_col).cast("string")))
 
 
-_SCORERS: dict[str, WindowScorer] = {}
-
-
-def _worker_scorer(key: str, shared) -> WindowScorer:
-    """This worker's scorer; Spark reuses workers, so words seen in earlier tasks are known."""
-    if key not in _SCORERS:
-        _SCORERS.clear()
-        _SCORERS[key] = WindowScorer(shared.value)
-    return _SCORERS[key]
-
-
 def document_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity of all documents by a model fitted on three quarters of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
