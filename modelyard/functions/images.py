@@ -81,6 +81,8 @@ def decode_png(data: bytes) -> np.ndarray:
         if len(body) < length:
             raise DecodeError("truncated chunk")
         pos += 12 + length
+        if (kind == b"IHDR" and length != 13) or (kind == b"PLTE" and length % 3):
+            raise DecodeError(f"damaged {kind.decode()} chunk")
         if kind == b"IHDR":
             header = struct.unpack(">IIBBBBB", body)
         elif kind == b"PLTE":

@@ -120,8 +120,8 @@ def class_prototypes(support: DataFrame, compat: bool = False, n_way: int | None
 
 
 def episode_label_codes(queries: DataFrame) -> DataFrame:
-    """Code 0..k-1 of each query label within its episode, ascending by label."""
-    labels = queries.select("episode_id", "label").distinct()
+    """Code 0..k-1 of each query label within its episode, ascending by label; a missing label has none."""
+    labels = queries.where("label is not null").select("episode_id", "label").distinct()
     return labels.select(
         "episode_id",
         "label",

@@ -88,23 +88,25 @@ def write_corpus(corpus: DataFrame, path: str) -> None:
 def read_jsonl_corpus(spark: SparkSession, path: str, schema: T.StructType = NEWS_SCHEMA, id_col: str = "record_id") -> DataFrame:
     """JSON-lines records with the declared schema and a row id.
 
-    When the records carry no ``id_col`` value, ids are the 0-based line order over
-    the files (file path, block start, position), ranked without a single-task
-    window.
+    Stored ids stay as they are. Records without one are numbered on from the largest
+    stored id (from 0 if there is none) in line order over the files (file path, block
+    start, position), ranked without a single-task window.
     """
     from modelyard.common import global_rank
 
     records = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-    if id_col in records.columns and records.where(F.col(id_col).isNull()).limit(1).count() == 0:
-        return records
-    ordered = records.select(
+    largest = records.agg(F.max(id_col)).first()[0]
+    missing = records.where(F.col(id_col).isNull())
+    ordered = missing.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
     ranked = global_rank(ordered, ["_file", "_block", "_pos"], "_line")
-    return ranked.withColumn(id_col, (F.col("_line") - 1).cast("long")).drop("_file", "_block", "_pos", "_line")
+    first = 0 if largest is None else largest + 1
+    numbered = ranked.withColumn(id_col, (F.col("_line") - 1 + first).cast("long")).select(*records.columns)
+    return records.where(F.col(id_col).isNotNull()).unionByName(numbered)
 
 
 def compose_text(records: DataFrame, first: str = "headline", second: str = "short_description", out: str = "text", sep: str = ". ") -> DataFrame:
