@@ -220,6 +220,8 @@ def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = stage_table(found, "captures")
     responses = found.where("record_type = 'response'").dropDuplicates(["record_id"])
     original = responses.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest"))
+    # written first, so that a page with very many revisits is a join that Spark can split
+    original = stage_table(original, "responses")
     return found.join(original, "refers_to_id", "left").select(
         "page_id",
         F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"),
