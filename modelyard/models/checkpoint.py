@@ -46,6 +46,13 @@ def shape_problems(weights: DataFrame, expected: Sequence[tuple[str, Sequence[in
     return joined.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
+def require_tensors(weights: DataFrame, expected: Sequence[tuple[str, Sequence[int]]]) -> None:
+    """Raise ``ValueError`` naming any missing, extra or mis-shaped tensor."""
+    bad = shape_problems(weights, expected).limit(20).collect()
+    if bad:
+        raise ValueError("tensors do not match the network: " + ", ".join(f"{r['name']} ({r['problem']})" for r in bad))
+
+
 def load_model(
     spark: SparkSession, path: str, expected: Sequence[tuple[str, Sequence[int]]] | None = None
 ) -> tuple[DataFrame, dict]:
@@ -57,9 +64,7 @@ def load_model(
     """
     weights = spark.read.parquet(os.path.join(path, "weights"))
     if expected is not None:
-        bad = shape_problems(weights, expected).limit(20).collect()
-        if bad:
-            raise ValueError("checkpoint does not match the model: " + ", ".join(f"{r['name']} ({r['problem']})" for r in bad))
+        require_tensors(weights, expected)
     size = F.aggregate(F.col("shape"), F.lit(1).cast("long"), lambda acc, d: acc * d)
     wrong = weights.where(F.size("data") != size).select("name").limit(20).collect()
     if wrong:

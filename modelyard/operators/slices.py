@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from modelyard.common import array_sum, ship_package, spread, tensor, unit_draw
 from modelyard.functions.images import resize_bilinear
+from modelyard.operators.splits import holdout_by_group
 
 # Depth slices of each volume that carry manual fluid annotations.
 ANNOTATED_SLICES = (10, 15, 20, 25, 28, 30, 32, 35, 40, 45, 50)
@@ -44,9 +45,15 @@ SCAN_SCHEMA = T.StructType(
 )
 
 
-def read_scan_slices(spark: SparkSession, path: str) -> DataFrame:
-    """Scan slices with repeated exports dropped (rows with one ``scan_id`` are identical)."""
-    return spark.read.schema(SCAN_SCHEMA).parquet(path).dropDuplicates(["scan_id"])
+def read_scan_slices(spark: SparkSession, path: str, indexes: Sequence[int] | None = None) -> DataFrame:
+    """Scan slices with repeated exports dropped (rows with one ``scan_id`` are identical).
+
+    With ``indexes`` only those slices: they are chosen in the scan, before repeats are looked for.
+    """
+    slices = spark.read.schema(SCAN_SCHEMA).parquet(path)
+    if indexes is not None:
+        slices = select_slices(slices, indexes)
+    return slices.dropDuplicates(["scan_id"])
 
 
 def scale_expr(values: Column | str, divisor: float = 255.0) -> Column:
@@ -105,24 +112,25 @@ def resize_slices(
     return spread(slices).withColumn("image_r", img).withColumn("mask_r", msk)
 
 
+def resize_images_to_input(slices: DataFrame, side: int = INPUT_SIDE) -> DataFrame:
+    """``slices`` with ``image`` as the network takes it: scaled to [0, 1] and resized to ``[1, side, side]``."""
+    ship_package(slices.sparkSession)
+    resized = resize_udf(side, side)(scale_expr("image"), F.col("height"), F.col("width"))
+    return spread(slices).withColumn("image", tensor([1, side, side], resized))
+
+
 def subject_holdout(slices: DataFrame, n: int = 1) -> DataFrame:
     """Per subject: ``'val'`` for the ``n`` highest ``subject_id``, else ``'train'``; slice count."""
     subjects = slices.groupBy("subject_id").agg(F.count_distinct("slice_idx").alias("n_slices"))
-    held = subjects.select("subject_id").orderBy(F.desc("subject_id")).limit(n).withColumn("_held", F.lit(True))
-    joined = subjects.join(F.broadcast(held), "subject_id", "left")
-    split = F.when(F.col("_held"), F.lit("val")).otherwise(F.lit("train"))
-    return joined.select("subject_id", split.alias("split"), "n_slices")
+    return holdout_by_group(subjects, "subject_id", n).select("subject_id", "split", "n_slices")
 
 
-def prepare_slices(slices: DataFrame, holdout: int = 1, indexes: Sequence[int] = ANNOTATED_SLICES) -> DataFrame:
-    """The segmentation training set: ``subject_id, slice_idx, split, image, mask`` tensors.
+def prepare_slices(slices: DataFrame, subjects: DataFrame, holdout: int = 1) -> DataFrame:
+    """The segmentation training set: ``subject_id, slice_idx, split, image, mask`` tensors of all ``slices``.
 
-    The slice filter runs before the resize, so only annotated slices reach Python.
+    The ``holdout`` highest ids of ``subjects`` are ``'val'``.
     """
-    splits = subject_holdout(slices, holdout).select("subject_id", "split")
-    kept = resize_slices(select_slices(slices, indexes))
-    joined = kept.join(F.broadcast(splits), "subject_id")
-    return joined.select(
+    return resize_slices(holdout_by_group(slices, "subject_id", holdout, groups=subjects)).select(
         "subject_id",
         "slice_idx",
         "split",
@@ -160,7 +168,11 @@ def align_pixels(scores: DataFrame, labels: DataFrame) -> DataFrame:
     Pixel structs are built inside the row and then exploded, so no pixel row
     carries the whole score map.
     """
-    joined = scores.join(labels, "scan_id")
+    return align_labelled_pixels(scores.join(labels, "scan_id"))
+
+
+def align_labelled_pixels(scored: DataFrame) -> DataFrame:
+    """:func:`align_pixels` for rows that hold both ``scores`` and ``label_map``, so nothing is joined."""
     c, h, w = F.col("scores.shape")[0], F.col("scores.shape")[1], F.col("scores.shape")[2]
     hw = h * w
 
@@ -174,8 +186,8 @@ def align_pixels(scores: DataFrame, labels: DataFrame) -> DataFrame:
         )
 
     pixels = F.transform(F.sequence(F.lit(0), hw - 1), pixel)
-    carried = [c for c in labels.columns if c not in ("scan_id", "label_map")]
-    return joined.select("scan_id", *carried, F.inline(pixels))
+    carried = [c for c in scored.columns if c not in ("scan_id", "scores", "label_map")]
+    return scored.select("scan_id", *carried, F.inline(pixels))
 
 
 def predict_masks(scores: DataFrame) -> DataFrame:
@@ -276,24 +288,25 @@ def neighbourhood_mean_expr(values: Column | str, height: Column | str, width: C
     return F.transform(F.sequence(F.lit(0), h * w - 1), mean_at)
 
 
-def pixel_features(slices: DataFrame, holdout: int = 1, indexes: Sequence[int] = ANNOTATED_SLICES) -> DataFrame:
-    """One row per pixel of the kept slices at native size, with its subject's split.
+def pixel_features(slices: DataFrame, subjects: DataFrame | None = None, holdout: int = 1) -> DataFrame:
+    """One row per pixel of ``slices`` at native size, with its subject's split.
+
+    The ``holdout`` highest ids of ``subjects`` (of ``slices`` by default) are ``'val'``.
 
     Columns: ``scan_id, subject_id, slice_idx, split, y, x, vector, label`` where
     ``vector`` is ``[intensity / 255, 3x3 mean of that]`` and ``label`` the binary
     mask value (0 only where the raw mask is exactly 0).  Features are built inside
     each slice row and exploded once, so pixels are never shuffled to be built.
     """
-    splits = subject_holdout(slices, holdout).select("subject_id", "split")
-    kept = select_slices(slices, indexes).select(
-        "scan_id", "subject_id", "slice_idx", "height", "width",
+    kept = holdout_by_group(slices, "subject_id", holdout, groups=subjects).select(
+        "scan_id", "subject_id", "slice_idx", "split", "height", "width",
         scale_expr("image").alias("_img"), binarize_expr("fluid_mask").alias("_mask"),
     )
     with_mean = kept.withColumn("_mean", neighbourhood_mean_expr("_img", "height", "width"))
     pixels = F.arrays_zip(
         F.col("_img").alias("intensity"), F.col("_mean").alias("local_mean"), F.col("_mask").alias("label")
     )
-    exploded = with_mean.join(F.broadcast(splits), "subject_id").select(
+    exploded = with_mean.select(
         "scan_id", "subject_id", "slice_idx", "split", "width", F.posexplode(pixels).alias("i", "p")
     )
     return exploded.select(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.common import read_table, work_path
+from modelyard.common import array_mean_aggs, array_width, broadcast_if_small, read_table, work_path
+from modelyard.models.scoring import embed_images
 from modelyard.operators import images as I
 from modelyard.sources import glyphs as G
+from modelyard.sources.networks import stored_network
 
 
 def decoded_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,40 +52,24 @@ def channel_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.standardize_channels(decoded_images(spark, tables_dir)).select("image_id", "image")
 
 
-# --- scoring with a supplied encoder --------------------------------------------------
+# --- scoring with the stored encoder ----------------------------------------------------
 
 
-def load_encoder(spark: SparkSession, model_path: str) -> DataFrame:
-    """The encoder's named tensors, checked against the four-block architecture of their widths."""
-    from modelyard.models.checkpoint import load_model
-    from modelyard.models.networks import encoder_shapes
+def glyph_embeddings(spark: SparkSession, tables_dir: str, weights: DataFrame) -> DataFrame:
+    """Every decodable glyph image embedded by the encoder ``weights``: ``image_id, root, label, embedding``.
 
-    weights, _ = load_model(spark, model_path)
-    first = weights.where(F.col("name") == "block1.conv.weight").select("shape").first()
-    if first is None:
-        raise ValueError("the model has no block1.conv.weight")
-    width, in_channels = first["shape"][0], first["shape"][1]
-    blocks = weights.where(F.col("name").endswith(".conv.weight")).count()
-    load_model(spark, model_path, encoder_shapes(in_channels, width, blocks))
-    return weights
-
-
-def glyph_embeddings(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
-    """Every decodable glyph image embedded by the encoder saved at ``model_path``.
-
-    Columns ``image_id, root, label, embedding``.  Images are 28x28 with three
-    channels, used unscaled, as the encoder sees them in training.
+    Images are 28x28 with three channels, used unscaled, as the encoder sees them in training.
     """
-    from modelyard.models.scoring import embed_images
+    return embed_images(decoded_images(spark, tables_dir), weights, keys=("image_id", "root", "label"))
 
-    images = decoded_images(spark, tables_dir)
-    return embed_images(images, load_encoder(spark, model_path), keys=("image_id", "root", "label"))
+
+def glyph_embedding_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return glyph_embeddings(spark, tables_dir, stored_network(spark, tables_dir, "glyph"))
 
 
-def image_episode_evaluation(
+def fewshot_image_evaluation(
     spark: SparkSession,
     tables_dir: str,
-    model_path: str,
     root: str = "strokes_eval",
     n_episodes: int = 2000,
     n_way: int = 60,
@@ -91,7 +77,7 @@ def image_episode_evaluation(
     n_query: int = 15,
     seed: int = 42,
 ) -> DataFrame:
-    """Few-shot evaluation on one image root: rotate, embed once, then run all episodes.
+    """Few-shot evaluation of the stored encoder on one image root: rotate, embed once, then run all episodes.
 
     Every image of ``root`` gets its four rotations (each a class of its own), each
     rotated image is embedded exactly once and the embeddings are written, and the
@@ -99,20 +85,43 @@ def image_episode_evaluation(
     :func:`modelyard.operators.episodes.evaluate_few_shot`).  Returns
     ``episode_id, n_queries, loss, accuracy``; fewer than ``n_way`` classes is an error.
     """
-    from modelyard.models.scoring import embed_images
     from modelyard.operators.episodes import evaluate_few_shot
 
     images = decoded_images(spark, tables_dir).where(F.col("root") == root)
     rotated = I.augment_rotations(images).withColumn(
         "item_id", F.col("image_id") * 4 + (F.col("angle") / 90).cast("long")
     )
-    embedded = embed_images(rotated, load_encoder(spark, model_path), keys=("item_id", "label"))
+    embedded = embed_images(rotated, stored_network(spark, tables_dir, "glyph"), keys=("item_id", "label"))
     out = work_path(spark, "image_episode_embeddings")
     embedded.write.parquet(out)
     items = spark.read.parquet(out).select("item_id", "label", F.col("embedding").alias("vector"))
     return evaluate_few_shot(items, n_episodes, n_way, n_support, n_query, seed)
 
 
+def glyph_recognition(spark: SparkSession, tables_dir: str, root: str = "strokes_eval", examples: int = 5) -> DataFrame:
+    """Name each drawing of ``root`` by the nearest character, known from its first ``examples`` drawings.
+
+    The first drawings of a label (by ``image_id``) make its prototype, the mean of their
+    embeddings; all others are queries, compared with every label of the root.
+    """
+    from modelyard.models.scoring import nearest_class
+
+    out = work_path(spark, "recognition_embeddings")
+    files = G.below_root(read_table(spark, tables_dir, "glyph_files"), root)
+    good, _ = G.split_decoded(G.decode_glyphs(files))
+    embed_images(good, stored_network(spark, tables_dir, "glyph"), keys=("image_id", "label")).write.parquet(out)
+    drawings = spark.read.parquet(out).select("image_id", "label", F.col("embedding").alias("vector"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("image_id"))
+    # ids alone are ranked; Spark keeps the first few of a label in each task before the shuffle
+    first = drawings.select("image_id", "label").withColumn("_place", place).where(F.col("_place") <= examples).select("image_id")
+    first = broadcast_if_small(first, 1_000_000)
+    width = array_width(drawings, "vector")
+    mean = F.array(*array_mean_aggs("vector", width)) if width else F.array().cast("array<double>")
+    prototypes = drawings.join(first, "image_id", "left_semi").groupBy("label").agg(mean.alias("vector"))
+    queries = drawings.join(first, "image_id", "left_anti")
+    return nearest_class(queries, prototypes, ("image_id", "label")).select("image_id", "label", "predicted", "distance")
+
+
 def glyph_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files of the image tree that are not decodable images, with the reason each was refused."""
     _, bad = G.split_decoded(G.decode_glyphs(read_table(spark, tables_dir, "glyph_files")))

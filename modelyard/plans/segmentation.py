@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.common import table_path, work_path
+from modelyard.common import read_table, table_path, work_path
 from modelyard.operators import slices as S
+from modelyard.sources.networks import stored_network
+
 
+def scan_slices(spark: SparkSession, tables_dir: str, indexes: Sequence[int] | None = None) -> DataFrame:
+    return S.read_scan_slices(spark, table_path(tables_dir, "scan_slices"), indexes)
 
-def scan_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.read_scan_slices(spark, table_path(tables_dir, "scan_slices"))
+
+def scan_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The subject of every stored slice: no image is read."""
+    return read_table(spark, tables_dir, "scan_slices").select("subject_id")
 
 
 def mask_binarize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +41,8 @@ def subject_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepared_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the prepared slice table partitioned by split and read it back."""
     out = work_path(spark, "scan_slices_prepared")
-    S.prepare_slices(scan_slices(spark, tables_dir)).write.partitionBy("split").parquet(out)
+    prepared = S.prepare_slices(scan_slices(spark, tables_dir, S.ANNOTATED_SLICES), scan_subjects(spark, tables_dir))
+    prepared.write.partitionBy("split").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -60,28 +69,15 @@ def pixel_classifier_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from modelyard.models.fitting import fit_and_evaluate_softmax
 
-    pixels = S.pixel_features(scan_slices(spark, tables_dir)).select("split", "label", "vector")
+    slices = scan_slices(spark, tables_dir, S.ANNOTATED_SLICES)
+    pixels = S.pixel_features(slices, scan_subjects(spark, tables_dir)).select("split", "label", "vector")
     out = work_path(spark, "pixel_classifier")
     report = fit_and_evaluate_softmax(pixels, out, l2=0.0, max_iter=100)
     return report.select("split", "loss", "baseline", F.col("n").alias("n_pixels"))
 
 
-def load_unet(spark: SparkSession, model_path: str) -> DataFrame:
-    """The U-Net's named tensors, checked against the architecture of their widths."""
-    from modelyard.models.checkpoint import load_model
-    from modelyard.models.networks import unet_shapes
-
-    weights, _ = load_model(spark, model_path)
-    first = weights.where(F.col("name") == "encode1.conv1.weight").select("shape").first()
-    last = weights.where(F.col("name") == "final.conv3.weight").select("shape").first()
-    if first is None or last is None:
-        raise ValueError("the model has no encode1.conv1.weight or final.conv3.weight")
-    load_model(spark, model_path, unet_shapes(first["shape"][1], last["shape"][0], first["shape"][0]))
-    return weights
-
-
-def segmentation_scores(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
-    """Per-pixel class scores of every prepared slice from the U-Net saved at ``model_path``.
+def segmentation_scores(spark: SparkSession, tables_dir: str, weights: DataFrame) -> DataFrame:
+    """Per-pixel class scores of every prepared slice from the U-Net ``weights``.
 
     The slices are those of :func:`scan_slice_prepare` (284x284 inputs); the scores
     cover the 196x196 central output, ``[C_out, 196, 196]`` per slice, beside the
@@ -90,37 +86,52 @@ def segmentation_scores(spark: SparkSession, tables_dir: str, model_path: str) -
     from modelyard.models.scoring import segment_slices
 
     prepared = prepared_slices(spark, tables_dir)
-    scores = segment_slices(prepared, load_unet(spark, model_path))
+    scores = segment_slices(prepared, weights)
     return scores.join(prepared.select("subject_id", "slice_idx", "split", "mask"), ["subject_id", "slice_idx"])
 
 
-def scan_volume_slices(spark: SparkSession, folder: str, indexes=S.ANNOTATED_SLICES) -> DataFrame:
-    """The annotated slices of every volume file in ``folder``, ready for :func:`modelyard.operators.slices.prepare_slices`."""
-    from modelyard.sources.volumes import read_volumes
-
-    return read_volumes(spark, folder, slice_indexes=indexes)
+def segmentation_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-channel scores of every prepared slice from the stored scan network."""
+    scores = segmentation_scores(spark, tables_dir, stored_network(spark, tables_dir, "scan"))
+    return scores.select("subject_id", "slice_idx", "split", "scores")
 
 
-def segmentation_evaluation(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
-    """Per split: mean pixel cross-entropy and pixel accuracy of a U-Net's scores against the masks.
+def segmentation_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split: mean pixel cross-entropy and pixel accuracy of the stored scan network against the masks.
 
-    Scores come from :func:`segmentation_scores`; each slice's ``[C, 196, 196]``
-    scores are aligned with its 196x196 prepared mask (truncated to an integer
-    label), and every pixel counts equally, with no class weights.
+    Each slice's ``[C, 196, 196]`` scores are aligned with its 196x196 prepared mask
+    (truncated to an integer label), and every pixel counts equally, with no class weights.
     """
-    scored = segmentation_scores(spark, tables_dir, model_path).select(
-        (F.col("subject_id") * 100 + F.col("slice_idx")).alias("scan_id"),
-        "split",
-        "scores",
-        F.transform("mask.data", lambda v: v.cast("int")).alias("label_map"),
+    scored = segmentation_scores(spark, tables_dir, stored_network(spark, tables_dir, "scan"))
+    pixels = S.align_labelled_pixels(
+        scored.select(
+            (F.col("subject_id") * 100 + F.col("slice_idx")).alias("scan_id"),
+            "split",
+            "scores",
+            F.transform("mask.data", lambda v: v.cast("int")).alias("label_map"),
+        )
     )
-    out = work_path(spark, "segmentation_scores")
-    scored.write.parquet(out)
-    staged = spark.read.parquet(out)
-    pixels = S.align_pixels(staged.select("scan_id", "scores"), staged.select("scan_id", "split", "label_map"))
     hit = (F.array_position("logits", F.array_max("logits")) - 1 == F.col("label")).cast("double")
     return pixels.groupBy("split").agg(
         F.avg(S.pixel_loss_expr("logits", "label")).alias("loss"),
         F.avg(hit).alias("accuracy"),
         F.count("*").alias("n_pixels"),
     )
+
+
+def scan_fluid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much fluid the stored scan network finds in every slice, annotated or not, and in each subject's slices on average.
+
+    Masks are not read, and only a slice's share leaves the task that scores it.
+    """
+    from modelyard.models.scoring import segmented_share
+
+    slices = scan_slices(spark, tables_dir).select("subject_id", "slice_idx", "height", "width", "image")
+    images = S.resize_images_to_input(slices).select("subject_id", "slice_idx", "image")
+    shares = segmented_share(images, stored_network(spark, tables_dir, "scan"))
+    # written first, so that the network doesn't run again for the subjects' means
+    out = work_path(spark, "fluid_shares")
+    shares.write.parquet(out)
+    staged = spark.read.parquet(out)
+    means = staged.groupBy("subject_id").agg(F.avg("share").alias("subject_share"))
+    return staged.join(means, "subject_id").select("subject_id", "slice_idx", F.col("share").alias("fluid_share"), "subject_share")

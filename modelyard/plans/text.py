@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.common import broadcast_if_small, read_table, table_path, work_path
+from modelyard.common import broadcast_if_small, read_table, spread, table_path, work_path
 from modelyard.functions import text as T
 from modelyard.operators import embeddings as EM
 from modelyard.operators import splits as SP
@@ -19,6 +19,7 @@ from modelyard.operators.corpus import class_counts_by_split, length_quantiles,
 from modelyard.operators.episodes import distinct_classes
 from modelyard.sources import news as N
 from modelyard.sources import vectors as WV
+from modelyard.sources.networks import stored_network
 
 SEED = 42
 MAX_FEATURES = 200_000
@@ -30,13 +31,8 @@ BATCH_SIZE = 16
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled corpus ``doc_id, text, label``, hash-partitioned by ``doc_id``.
-
-    Partitioning here, on the narrow text, lets every later per-document step
-    (window, grouping, grid assembly) run without another shuffle.
-    """
-    records = N.read_news_records(spark, table_path(tables_dir, "news_records"))
-    return N.compose_corpus(records).repartition("doc_id")
+    """The labelled corpus ``doc_id, text, label``, straight from the scan."""
+    return N.compose_corpus(N.read_news_records(spark, table_path(tables_dir, "news_records")))
 
 
 def labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,6 +40,15 @@ def labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus(spark, tables_dir).where(F.col("text").isNotNull() & F.col("label").isNotNull())
 
 
+def by_document(docs: DataFrame) -> DataFrame:
+    """``docs`` hash-partitioned by ``doc_id``, for jobs that put documents together again.
+
+    On the narrow text this is one cheap shuffle, and every later per-document step
+    (window, grouping, grid assembly) runs without another.
+    """
+    return docs.repartition("doc_id")
+
+
 def tokens_of(docs: DataFrame) -> DataFrame:
     sentences = T.split_sentences(T.clean_text(docs))
     return T.tokenize_words(sentences)
@@ -95,17 +100,17 @@ def word_tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.word_counts(tokens_of(corpus(spark, tables_dir)))
+    return V.word_counts(tokens_of(spread(corpus(spark, tables_dir))))
 
 
 def vocabulary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = V.word_counts(tokens_of(corpus(spark, tables_dir)))
+    counts = V.word_counts(tokens_of(spread(corpus(spark, tables_dir))))
     return V.build_vocabulary(counts, MAX_FEATURES)
 
 
 def document_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id grid of every labelled document, from the capped vocabulary of all texts."""
-    docs = corpus(spark, tables_dir)
+    docs = by_document(corpus(spark, tables_dir))
     tokens = tokens_of(docs)
     vocab = V.build_vocabulary(V.word_counts(tokens), MAX_FEATURES)
     labelled = docs.where(F.col("text").isNotNull() & F.col("label").isNotNull())
@@ -114,11 +119,11 @@ def document_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def length_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return length_quantiles(T.clean_text(corpus(spark, tables_dir)), 0.95)
+    return length_quantiles(T.clean_text(spread(corpus(spark, tables_dir))), 0.95)
 
 
 def length_quantiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return length_quantiles_approx(T.clean_text(corpus(spark, tables_dir)), 0.95)
+    return length_quantiles_approx(T.clean_text(spread(corpus(spark, tables_dir))), 0.95)
 
 
 # --- the training set ---------------------------------------------------------
@@ -135,18 +140,25 @@ def build_text_dataset(
     """Encoded, indexed and split documents, with the vocabulary and class index used.
 
     Returns ``(dataset, vocab, classes)``; ``dataset`` has ``doc_id, label,
-    label_idx, split, ids``.
+    label_idx, split, ids``.  Ids alone decide the split, so no grid is sorted for it.
     """
+    docs = by_document(docs)
     tokens = tokens_of(docs)
     vocab = V.build_vocabulary(V.word_counts(tokens), max_features)
     kept = V.truncate_tokens(V.lookup_token_ids(tokens, vocab, max_features), max_sentences, max_words)
     encoded = V.encode_documents(docs, kept, max_sentences, max_words)
     classes = distinct_classes(docs)
-    labelled = docs.select("doc_id", "label").join(encoded, "doc_id").join(
+    split = SP.train_val_split(docs.select("doc_id", "label"), fraction, seed, "doc_id")
+    labelled = split.join(encoded, "doc_id").join(
         broadcast_if_small(classes.select("label", F.col("idx").alias("label_idx")), 1_000_000), "label"
     )
-    split = SP.train_val_split(labelled, fraction, seed, "doc_id")
-    return split.select("doc_id", "label", "label_idx", "split", "ids"), vocab, classes
+    return labelled.select("doc_id", "label", "label_idx", "split", "ids"), vocab, classes
+
+
+def document_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, label, split`` of the training set, without encoding any text."""
+    docs = labelled_corpus(spark, tables_dir).select("doc_id", "label")
+    return SP.train_val_split(docs, VAL_FRACTION, SEED, "doc_id")
 
 
 def _dataset_tables(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
@@ -166,14 +178,12 @@ def text_dataset_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_counts_by_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, _ = _dataset_tables(spark, tables_dir)
-    return spark.read.parquet(f"{out}/class_counts")
+    return class_counts_by_split(document_splits(spark, tables_dir))
 
 
 def batch_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training documents in ``doc_id`` order cut into batches of 16."""
-    _, written = _dataset_tables(spark, tables_dir)
-    train = written.where(F.col("split") == "train").select("doc_id")
+    train = document_splits(spark, tables_dir).where(F.col("split") == "train").select("doc_id")
     return SP.assign_batches(train, ["doc_id"], BATCH_SIZE).select("doc_id", "batch", "pos")
 
 
@@ -196,7 +206,7 @@ def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uncapped vocabulary of the labelled corpus: every distinct word with its id from 2."""
-    return V.build_vocabulary(V.word_counts(tokens_of(labelled_corpus(spark, tables_dir))))
+    return V.build_vocabulary(V.word_counts(tokens_of(spread(labelled_corpus(spark, tables_dir)))))
 
 
 def embedding_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +220,7 @@ def embedding_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     Coverage needs only the distinct words of the labelled corpus, not their ids,
     so the word counts are used directly and no global ranking is run.
     """
-    words = V.word_counts(tokens_of(labelled_corpus(spark, tables_dir))).select("word")
+    words = V.word_counts(tokens_of(spread(labelled_corpus(spark, tables_dir)))).select("word")
     report, absent = EM.embedding_coverage(words, _vectors(spark, tables_dir))
     out = work_path(spark, "embedding_coverage")
     absent.write.mode("overwrite").parquet(f"{out}/absent_words")
@@ -247,36 +257,47 @@ def word_vector_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.select("line_no", "line", "reason")
 
 
-# --- scoring with a supplied document classifier ------------------------------------------
+# --- scoring with the stored document classifier ------------------------------------------
 
 
-def document_scores(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
-    """Score every encoded document with the attention classifier saved at ``model_path``.
+def document_scores(spark: SparkSession, tables_dir: str, gate: str = "sigmoid") -> tuple[DataFrame, list[str]]:
+    """Score the documents of :func:`text_dataset_build` with the stored attention classifier; also its classes.
 
-    The documents are the encoded training set of :func:`text_dataset_build`; the
-    frozen embedding layer is the pretrained vector of each vocabulary word, or a
-    seeded draw, as :func:`embedding_table_build` makes it.  The model's config
-    names the recurrent layer (``rnn``: lstm or gru), its gate (``gate``) and
-    whether padding is masked (``masked``, default true).
+    The network comes with two vectors of its own, for padding and for words without a
+    pretrained vector, so padding is read like any word and nothing is masked.
     Returns ``doc_id, label, split, probs, predicted, sentence_attention,
-    word_attention``; ``probs`` follows the sorted class index.
+    word_attention``; ``probs`` follows the network's classes.
     """
-    from modelyard.models.attention_network import document_model_shapes
-    from modelyard.models.checkpoint import load_model
     from modelyard.models.scoring import score_documents
 
     out, written = _dataset_tables(spark, tables_dir)
-    vocab = spark.read.parquet(f"{out}/vocabulary")
-    names = [r["label"] for r in written.select("label", "label_idx").distinct().orderBy("label_idx").collect()]
-    weights, config = load_model(spark, model_path)
-    kind, gate = config.get("rnn", "lstm"), config.get("gate", "sigmoid")
-    units = config["units"]
-    dense = config["dense"]
-    load_model(spark, model_path, document_model_shapes(VECTOR_DIM, units, dense, len(names), kind))
-    table = EM.build_embedding_table(vocab, _vectors(spark, tables_dir), VECTOR_DIM, SEED)
-    masked = bool(config.get("masked", True))
-    scored = score_documents(written, weights, table, names, kind, gate, keys=("doc_id", "label", "split"), masked=masked)
-    return scored
+    network = stored_network(spark, tables_dir, "document")
+    classes = list(network.where("name = 'preds.kernel'").first()["classes"])
+    own = {r["name"]: r["data"] for r in network.where(F.col("name").startswith("embedding.")).collect()}
+    table = EM.supplied_embedding_table(
+        spark.read.parquet(f"{out}/vocabulary"), _vectors(spark, tables_dir), own["embedding.padding"], own["embedding.absent"]
+    )
+    layers = network.where(~F.col("name").startswith("embedding."))
+    return score_documents(written, layers, table, classes, "lstm", gate, keys=("doc_id", "label", "split"), masked=False), classes
+
+
+def document_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class probabilities, predicted label and attention weights of every encoded document."""
+    return document_scores(spark, tables_dir)[0]
+
+
+def document_classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label: documents, mean clipped negative log-likelihood and accuracy of the stored classifier.
+
+    A label that the network has no class for, exactly as written, has no loss and accuracy 0.
+    """
+    scored, classes = document_scores(spark, tables_dir)
+    index = F.array_position(F.lit(classes), F.col("label")).cast("int")
+    p = F.when(index > 0, F.get("probs", index - 1))
+    loss = -F.log(F.least(F.greatest(p, F.lit(1e-7)), F.lit(1 - 1e-7)))
+    return scored.groupBy("label").agg(
+        F.count("*").alias("n"), F.avg(loss).alias("loss"), F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")
+    )
 
 
 def news_category_baseline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
