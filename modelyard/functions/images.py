@@ -23,53 +23,67 @@ class DecodeError(ValueError):
     """The bytes are not an image this decoder can read."""
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
-def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
-    """Undo the per-scanline PNG filters; returns ``uint8[height, stride]``."""
-    expected = height * (stride + 1)
-    if len(raw) < expected:
-        raise DecodeError("truncated image data")
-    rows = np.frombuffer(raw[:expected], dtype=np.uint8).reshape(height, stride + 1)
+def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Undo the per-scanline PNG filters of ``height`` rows; returns ``uint8[height, stride]``."""
+    rows = raw.reshape(height, stride + 1)
     out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
+    above = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        ftype = int(rows[y, 0])
-        line = rows[y, 1:].astype(np.int32)
-        if ftype == 0:
-            cur = line
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype in (1, 3, 4):
-            cur = np.empty(stride, dtype=np.int32)
-            for x in range(stride):
-                left = int(cur[x - bpp]) if x >= bpp else 0
-                up = int(prev[x])
-                if ftype == 1:
-                    pred = left
-                elif ftype == 3:
-                    pred = (left + up) >> 1
-                else:
-                    pred = _paeth(left, up, int(prev[x - bpp]) if x >= bpp else 0)
-                cur[x] = (int(line[x]) + pred) & 0xFF
+        kind, line = int(rows[y, 0]), rows[y, 1:]
+        if kind == 0:
+            out[y] = line
+        elif kind == 1:  # a difference to the pixel before: its running sum, for each byte of a pixel
+            for k in range(min(bpp, stride)):
+                out[y, k::bpp] = np.cumsum(line[k::bpp], dtype=np.uint8)
+        elif kind == 2:
+            out[y] = line + above
+        elif kind in (3, 4):
+            out[y] = _predicted(line.tolist(), above.tolist(), bpp, average=kind == 3)
         else:
-            raise DecodeError(f"unknown filter type {ftype}")
-        out[y] = cur
-        prev = cur
+            raise DecodeError(f"unknown filter type {kind}")
+        above = out[y]
     return out
 
 
+def _predicted(line: list[int], above: list[int], bpp: int, average: bool) -> list[int]:
+    """A scanline whose bytes are differences to the average or the Paeth prediction of their neighbours."""
+    done = [0] * bpp  # the pixel before the first is zero
+    above = [0] * bpp + above
+    for x, value in enumerate(line):
+        left, up, corner = done[x], above[x + bpp], above[x]
+        if average:
+            guess = (left + up) >> 1
+        else:
+            # the neighbour nearest to left + up - corner; left before up before corner
+            guess = min((abs(up - corner), 0, left), (abs(left - corner), 1, up), (abs(left + up - 2 * corner), 2, corner))[2]
+        done.append((value + guess) & 0xFF)
+    return done[bpp:]
+
+
+# First column and row, and the steps to the next, of the seven passes of an interlaced image.
+PNG_PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+
+
+def _samples(raw: np.ndarray, at: int, width: int, height: int, channels: int, depth: int) -> tuple[np.ndarray, int]:
+    """``uint8[height, width, channels]`` samples that start at byte ``at``, and where they end; of 16 bits the upper 8."""
+    stride = (width * channels * depth + 7) // 8
+    end = at + height * (stride + 1)
+    if len(raw) < end:
+        raise DecodeError("truncated image data")
+    lines = _unfilter(raw[at:end], height, stride, max(1, channels * depth // 8))
+    if depth == 16:
+        lines = lines[:, ::2]
+    elif depth < 8:
+        bits = np.unpackbits(lines, axis=1).reshape(height, -1, depth)
+        lines = (bits << np.arange(depth - 1, -1, -1, dtype=np.uint8)).sum(axis=2, dtype=np.uint8)
+    return lines[:, : width * channels].reshape(height, width, channels), end
+
+
 def decode_png(data: bytes) -> np.ndarray:
-    """An 8-bit, non-interlaced PNG as ``uint8[height, width, channels]`` in B, G, R order.
+    """A PNG as ``uint8[height, width, channels]`` in B, G, R order.
 
-    Grey images keep one channel; alpha is dropped; palette images are expanded.
-    Anything else raises :class:`DecodeError`.
+    All bit depths are scaled to 8, interlaced or not. Grey images keep one channel; alpha is
+    dropped; palette images are expanded. Anything else raises :class:`DecodeError`.
     """
     if not data.startswith(PNG_SIGNATURE):
         raise DecodeError("not a PNG file")
@@ -81,7 +95,7 @@ def decode_png(data: bytes) -> np.ndarray:
         if len(body) < length:
             raise DecodeError("truncated chunk")
         pos += 12 + length
-        if (kind == b"IHDR" and length != 13) or (kind == b"PLTE" and length % 3):
+        if (kind == b"IHDR" and length != 13) or (kind == b"PLTE" and (length % 3 or not length)):
             raise DecodeError(f"damaged {kind.decode()} chunk")
         if kind == b"IHDR":
             header = struct.unpack(">IIBBBBB", body)
@@ -94,19 +108,30 @@ def decode_png(data: bytes) -> np.ndarray:
     if header is None or not chunks:
         raise DecodeError("missing header or image data")
     width, height, depth, ctype, _, _, interlace = header
-    if depth != 8 or interlace != 0 or ctype not in PNG_CHANNELS:
-        raise DecodeError(f"unsupported PNG: depth {depth}, colour type {ctype}, interlace {interlace}")
+    if ctype not in PNG_CHANNELS or depth not in (1, 2, 4, 8, 16) or interlace > 1 or not width or not height:
+        raise DecodeError(f"damaged header: {width}x{height}, depth {depth}, colour type {ctype}, interlace {interlace}")
     try:
-        raw = zlib.decompress(b"".join(chunks))
+        raw = np.frombuffer(zlib.decompress(b"".join(chunks)), dtype=np.uint8)
     except zlib.error as exc:
         raise DecodeError(f"corrupt image data: {exc}") from exc
-    channels = PNG_CHANNELS[ctype]
-    pixels = _unfilter(raw, height, width * channels, channels).reshape(height, width, channels)
+    channels, at = PNG_CHANNELS[ctype], 0
+    if interlace:
+        # the data must be there before an image of the header's size is made
+        if 8 * len(raw) < width * height * channels * depth:
+            raise DecodeError("truncated image data")
+        pixels = np.zeros((height, width, channels), dtype=np.uint8)
+        for x, y, dx, dy in PNG_PASSES:
+            part = pixels[y::dy, x::dx]
+            if part.size:
+                part[:], at = _samples(raw, at, part.shape[1], part.shape[0], channels, depth)
+    else:
+        pixels, _ = _samples(raw, at, width, height, channels, depth)
     if ctype == 3:
         if palette is None:
             raise DecodeError("palette image without palette")
         pixels = palette[np.minimum(pixels[..., 0], len(palette) - 1)]
-        channels = 3
+    elif depth < 8:
+        pixels = pixels * np.uint8(255 // ((1 << depth) - 1))
     if ctype in (4, 6):
         pixels = pixels[..., : channels - 1]
     if pixels.shape[2] == 3:

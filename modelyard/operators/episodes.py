@@ -26,8 +26,8 @@ from modelyard.functions.scores import log_softmax_expr
 # Small tables (class lists, per-episode matrices) are broadcast only below this many rows.
 BROADCAST_ROWS = 200_000
 
-# Item tables with vectors are broadcast only below this many bytes.
-BROADCAST_BYTES = 64 * 1024 * 1024
+# Picked members (ids and roles, no vectors) are broadcast only below this many rows.
+BROADCAST_PICKS = 1_000_000
 
 
 def distinct_classes(df: DataFrame, label_col: str = "label") -> DataFrame:
@@ -38,7 +38,7 @@ def distinct_classes(df: DataFrame, label_col: str = "label") -> DataFrame:
 
 
 def rank_members(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give every item a global rank in (label, item_id) order.
+    """Give every item a global rank in (label, item_id) order; only these two columns are sorted and kept.
 
     Items without a label or without a vector cannot take part in an episode and
     are left out.
@@ -47,7 +47,7 @@ def rank_members(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     the members of a class hold ranks ``start + 1 .. start + size``.
     """
     usable = items.where(F.col("label").isNotNull() & F.col("vector").isNotNull())
-    ranked = global_rank(usable, ["label", "item_id"], "member_rank")
+    ranked = global_rank(usable.select("label", "item_id"), ["label", "item_id"], "member_rank")
     classes = ranked.groupBy("label").agg(
         (F.min("member_rank") - 1).alias("start"), F.count("*").alias("size")
     )
@@ -95,15 +95,8 @@ def sample_support_query(
         F.when(F.col("pos") < n_support, F.lit("support")).otherwise(F.lit("query")).alias("role"),
         (F.col("start") + F.col("pick.i") + 1).alias("member_rank"),
     )
-    # Picks are small rows, so they are the ones hash-partitioned by episode; when
-    # the member table is small enough in bytes it is broadcast, the join keeps that
-    # partitioning, and per-episode work downstream never shuffles vectors.
-    picks = picks.repartition("episode_id")
-    members = ranked.drop("label")
-    if "vector" in members.columns:
-        width = array_width(members, "vector")
-        members = broadcast_if_small(members, max(1, BROADCAST_BYTES // (8 * width + 64)))
-    return picks.join(members, "member_rank").drop("member_rank")
+    # The number of picks follows from the episode parameters, not from the table.
+    return ranked.drop("label").join(broadcast_if_small(picks, BROADCAST_PICKS), "member_rank").drop("member_rank")
 
 
 def class_prototypes(support: DataFrame, compat: bool = False, n_way: int | None = None) -> DataFrame:
@@ -239,10 +232,16 @@ def frame_metrics(metrics: DataFrame, frame_size: int) -> DataFrame:
 def sample_episodes(
     items: DataFrame, n_episodes: int, n_way: int, n_support: int, n_query: int, seed: int
 ) -> DataFrame:
-    """Members of every episode with their role and vector: ``episode_id, label, role, item_id, vector``."""
+    """Members of every episode with their role and vector: ``episode_id, label, role, item_id, vector``.
+
+    ``item_id`` must be unique.  Vectors are read last, and only those of the picks leave
+    the scan: where the picks are few enough they are broadcast to it.
+    """
     ranked, classes = rank_members(items.select("item_id", "label", "vector"))
     chosen = sample_episode_classes(classes, n_episodes, n_way, seed)
-    return sample_support_query(chosen, ranked, n_support, n_query, seed)
+    picks = sample_support_query(chosen, ranked, n_support, n_query, seed)
+    joined = items.select("item_id", "vector").join(broadcast_if_small(picks, BROADCAST_PICKS), "item_id")
+    return joined.select("episode_id", "label", "role", "item_id", "vector")
 
 
 def _episode_scorer(squared: bool, compat: bool, n_way: int | None):
@@ -353,13 +352,11 @@ def one_hot_labels(df: DataFrame, classes: DataFrame, label_col: str = "label")
 
 
 def class_members(items: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Items whose label is chosen; with ``episode_id`` in ``chosen``, one row per episode and member.
+    """Items whose label is chosen, each once.
 
-    Without episodes this is a semi-join, so no item is repeated.  For many
-    episodes prefer :func:`sample_episodes`, which never joins whole classes.
+    The members of many episodes come from :func:`sample_episodes`, which never joins
+    whole classes.
     """
-    if "episode_id" in chosen.columns:
-        return items.join(chosen.select("episode_id", "label"), "label", "inner")
     return items.join(chosen.select("label").distinct(), "label", "left_semi")
 
 

@@ -288,8 +288,10 @@ def neighbourhood_mean_expr(values: Column | str, height: Column | str, width: C
     return F.transform(F.sequence(F.lit(0), h * w - 1), mean_at)
 
 
-def pixel_features(slices: DataFrame, subjects: DataFrame | None = None, holdout: int = 1) -> DataFrame:
-    """One row per pixel of ``slices`` at native size, with its subject's split.
+def pixel_features(
+    slices: DataFrame, subjects: DataFrame | None = None, holdout: int = 1, indexes: Sequence[int] = ANNOTATED_SLICES
+) -> DataFrame:
+    """One row per pixel of the slices at ``indexes`` at native size, with its subject's split.
 
     The ``holdout`` highest ids of ``subjects`` (of ``slices`` by default) are ``'val'``.
 
@@ -298,7 +300,7 @@ def pixel_features(slices: DataFrame, subjects: DataFrame | None = None, holdout
     mask value (0 only where the raw mask is exactly 0).  Features are built inside
     each slice row and exploded once, so pixels are never shuffled to be built.
     """
-    kept = holdout_by_group(slices, "subject_id", holdout, groups=subjects).select(
+    kept = holdout_by_group(select_slices(slices, indexes), "subject_id", holdout, groups=slices if subjects is None else subjects).select(
         "scan_id", "subject_id", "slice_idx", "split", "height", "width",
         scale_expr("image").alias("_img"), binarize_expr("fluid_mask").alias("_mask"),
     )

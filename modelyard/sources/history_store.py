@@ -1,12 +1,9 @@
 """A training-history store that new log events can be merged into, batch or streaming.
 
-The store keeps two Parquet tables under one folder, both partitioned by
-``run_id``: the de-duplicated raw ``events`` and the per-epoch ``history``.  A
-merge recomputes only the runs that new events touch and overwrites exactly those
-partitions (dynamic partition overwrite), so the history always equals a full
-rebuild from all events.  Replaying a batch, or rerunning after a stop part-way
-through a merge, gives the same tables: events are keyed by ``event_id`` and
-every touched run is recomputed from scratch.
+The store keeps two Parquet tables under one folder: the raw ``events``, read once each by
+``event_id``, and the per-epoch ``history``.  A merge recomputes the history of the runs
+that share a bucket with new events, from all their events, so the history always equals
+a full rebuild.
 """
 
 from __future__ import annotations
@@ -17,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.common import ensure_checkpoint_dir, work_path
 from modelyard.operators.history import HISTORY_COLUMNS, build_history, run_summary
 
 TRAINING_LOG_SCHEMA = T.StructType(
@@ -38,68 +34,42 @@ TRAINING_LOG_SCHEMA = T.StructType(
 EVENT_COLUMNS = [f.name for f in TRAINING_LOG_SCHEMA.fields]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 class HistoryStore:
-    """Raw events and per-epoch history of training runs under ``path``."""
+    """Raw events and per-epoch history of training runs under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Both tables are partitioned by a hash of the run, so their folders don't grow in number
+    with the runs.  Events are only ever added, and the history follows from them: a merge
+    that stops anywhere loses nothing, and the same batch merged again sets it right.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64) -> None:
         self.spark = spark
-        self.path = path
         self.events_path = os.path.join(path, "events")
         self.history_path = os.path.join(path, "history")
+        self.bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
 
-    def events(self) -> DataFrame:
-        df = self.spark.read.parquet(self.events_path)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in TRAINING_LOG_SCHEMA.fields])
+    def events(self, buckets: list[int] | None = None) -> DataFrame:
+        """All events once each, or those of some buckets."""
+        schema = T.StructType([*TRAINING_LOG_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+        stored = self.spark.read.schema(schema).parquet(self.events_path)
+        if buckets is not None:
+            stored = stored.where(F.col("bucket").isin(buckets))
+        return stored.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
 
     def history(self) -> DataFrame:
-        df = self.spark.read.parquet(self.history_path)
-        return df.select(*HISTORY_COLUMNS).withColumn("run_id", F.col("run_id").cast("long"))
-
-    def exists(self) -> bool:
-        return _exists(self.spark, os.path.join(self.history_path, "_SUCCESS"))
-
-    def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
-        # Spread by run and epoch: a run holding a large share of the events is
-        # written by many tasks, each adding files to that run's folder.
-        writer = df.repartition("run_id", "epoch").write.mode("overwrite").partitionBy("run_id")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-
-    def rebuild(self, events: DataFrame) -> None:
-        """Replace both tables by those of ``events`` alone."""
-        unique = events.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
-        staged = self._stage(unique, "events")
-        self._write(staged, self.events_path, dynamic=False)
-        self._write(build_history(staged), self.history_path, dynamic=False)
+        return self.spark.read.parquet(self.history_path).select(*HISTORY_COLUMNS)
+
+    def _write(self, df: DataFrame, path: str, mode: str) -> None:
+        # Spark splits a bucket with a very large run over several tasks.
+        rows = df.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if mode == "overwrite" else "static").partitionBy("bucket").parquet(path)
 
     def merge(self, new_events: DataFrame) -> None:
-        """Merge a batch of raw events: touched runs are recomputed from all their events."""
-        if not self.exists():
-            self.rebuild(new_events)
-            return
+        """Add a batch of raw events and recompute the history of the buckets it touches."""
         new = new_events.select(*EVENT_COLUMNS)
-        touched = new.select("run_id").distinct()
-        old = self.events().join(touched, "run_id", "left_semi")
-        union = old.unionByName(new).dropDuplicates(["event_id"])
-        # The merged events of the touched runs are written to a fresh folder first,
-        # because Spark cannot overwrite the partitions it is reading from.
-        staged = self._stage(union, "merge")
-        self._write(staged, self.events_path, dynamic=True)
-        self._write(build_history(staged), self.history_path, dynamic=True)
-
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        folder = work_path(self.spark, f"history-{name}")
-        df.write.parquet(folder)
-        return self.spark.read.parquet(folder)
+        touched = [r[0] for r in new.select(self.bucket).distinct().collect()]
+        self._write(new, self.events_path, "append")
+        self._write(build_history(self.events(touched)), self.history_path, "overwrite")
 
     def run_monitor(self) -> DataFrame:
         """Per run: task, latest attempt, last validated epoch, best validation loss and epoch, events."""

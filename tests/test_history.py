@@ -90,3 +90,25 @@ def test_merge_equals_full_rebuild(spark, scratch_dir):
     assert repr(merged) == repr(full)
     monitor = {r["run_id"]: r for r in store.run_monitor().collect()}
     assert monitor[1]["best_epoch"] == 0 and monitor[2]["last_epoch"] == 1
+
+
+def test_merge_again_after_a_stop_between_deleting_and_replacing(spark, scratch_dir):
+    events = _events(spark, LOG)
+
+    class Stopping(HistoryStore):
+        def _write(self, df, path, mode):
+            if mode == "overwrite":
+                spark.createDataFrame([], f"{df.schema.simpleString()[7:-1]}, bucket int").write.mode("overwrite").parquet(path)
+                raise RuntimeError("stopped")
+            super()._write(df, path, mode)
+
+    path = os.path.join(scratch_dir, "stopped")
+    store, later = HistoryStore(spark, path, buckets=1), events.where(F.col("event_id") >= 5)
+    store.merge(events.where(F.col("event_id") <= 6))
+    with pytest.raises(RuntimeError, match="stopped"):
+        Stopping(spark, path, buckets=1).merge(later)
+    store.merge(later)
+    merged = sorted(map(tuple, store.history().collect()), key=repr)
+    full = sorted(map(tuple, H.build_history(events).select(*H.HISTORY_COLUMNS).collect()), key=repr)
+    assert repr(merged) == repr(full)
+    assert store.events().count() == 13

@@ -17,17 +17,62 @@ from modelyard.operators import slices as S
 from modelyard.sources import glyphs as G
 
 
-def _png(pixels: np.ndarray) -> bytes:
-    """A PNG file of an 8-bit grey [H, W] or RGB [H, W, 3] array, every row with filter 0."""
+def _filtered(lines: np.ndarray, bpp: int, kind: int) -> bytes:
+    """Scanlines with one filter type in front of each, by the PNG specification's definitions."""
+    out, above = [], [0] * lines.shape[1]
+    for line in lines.tolist():
+        row = [kind]
+        for x, value in enumerate(line):
+            left, up, corner = (line[x - bpp], above[x], above[x - bpp]) if x >= bpp else (0, above[x], 0)
+            guess = left + up - corner
+            paeth = sorted((left, up, corner), key=lambda v: abs(guess - v))[0]
+            row.append((value - [0, left, up, (left + up) // 2, paeth][kind]) % 256)
+        out.append(bytes(row))
+        above = line
+    return b"".join(out)
+
+
+def _png(pixels: np.ndarray, depth: int = 8, kind: int = 0, interlaced: bool = False, palette: np.ndarray | None = None) -> bytes:
+    """A PNG file of a grey or palette [H, W] or an RGB [H, W, 3] array of ``depth``-bit samples."""
     h, w = pixels.shape[:2]
-    colour = 2 if pixels.ndim == 3 else 0
-    raw = b"".join(b"\x00" + pixels[r].astype(np.uint8).tobytes() for r in range(h))
+    colour = 2 if pixels.ndim == 3 else 0 if palette is None else 3
+    channels = 3 if colour == 2 else 1
+
+    def part(some: np.ndarray) -> bytes:
+        flat = some.reshape(some.shape[0], -1)
+        if depth == 16:
+            lines = flat.astype(">u2").view(np.uint8).reshape(some.shape[0], -1)
+        else:
+            bits = (flat[..., None].astype(np.uint8) >> np.arange(depth - 1, -1, -1, dtype=np.uint8)) & 1
+            lines = np.packbits(bits.reshape(some.shape[0], -1), axis=1)
+        return _filtered(lines, max(1, channels * depth // 8), kind)
+
+    steps = IM.PNG_PASSES if interlaced else ((0, 0, 1, 1),)
+    raw = b"".join(part(pixels[y::dy, x::dx]) for x, y, dx, dy in steps if pixels[y::dy, x::dx].size)
 
     def chunk(kind: bytes, body: bytes) -> bytes:
         return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
 
-    header = struct.pack(">IIBBBBB", w, h, 8, colour, 0, 0, 0)
-    return IM.PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+    header = struct.pack(">IIBBBBB", w, h, depth, colour, 0, 0, int(interlaced))
+    colours = b"" if palette is None else chunk(b"PLTE", palette.astype(np.uint8).tobytes())
+    return IM.PNG_SIGNATURE + chunk(b"IHDR", header) + colours + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("kind", range(5))
+def test_png_of_every_depth_filter_and_order(kind, interlaced):
+    rng = np.random.default_rng(kind)
+    for size in ((9, 13), (1, 1), (3, 2)):
+        for depth in (1, 2, 4, 8, 16):
+            grey = rng.integers(0, 1 << min(depth, 8), size)
+            stored = grey * 257 if depth == 16 else grey
+            decoded = IM.decode_png(_png(stored, depth, kind, interlaced))
+            assert np.array_equal(decoded[..., 0], grey * (255 // ((1 << min(depth, 8)) - 1)))
+        rgb = rng.integers(0, 256, (*size, 3))
+        for depth, factor in ((8, 1), (16, 257)):
+            assert np.array_equal(IM.decode_png(_png(rgb * factor, depth, kind, interlaced)), rgb[..., ::-1])
+        colours, index = rng.integers(0, 256, (4, 3)), rng.integers(0, 4, size)
+        assert np.array_equal(IM.decode_png(_png(index, 2, kind, interlaced, colours)), colours[index][..., ::-1])
 
 
 def test_png_round_trip_grey_and_rgb():

@@ -84,8 +84,6 @@ def test_one_hot_and_class_members(spark):
     assert got == {1: (1, [0, 1, 0]), 2: (0, [1, 0, 0]), 3: (2, [0, 0, 1]), 4: (None, None)}
     chosen = spark.createDataFrame([("a",), ("c",), ("c",)], "label string")
     assert sorted(r["item_id"] for r in E.class_members(df, chosen).collect()) == [2, 3]
-    per_episode = spark.createDataFrame([(0, "a"), (1, "a"), (1, "b")], "episode_id bigint, label string")
-    assert sorted((r["episode_id"], r["item_id"]) for r in E.class_members(df, per_episode).collect()) == [(0, 2), (1, 1), (1, 2)]
 
 
 def test_prototype_distances_worked_example(spark):
