@@ -41,15 +41,17 @@ def clean_text(docs: DataFrame, text_col: str = "text", out: str = "clean") -> D
     return docs.withColumn(out, clean_text_expr(text_col))
 
 
-def sentence_pieces_expr(clean: Column | str) -> Column:
+def sentence_pieces_expr(clean: Column | str, boundary: str = SENTENCE_BOUNDARY) -> Column:
     """All pieces of a cleaned text between sentence boundaries, empty ones included."""
-    return F.split(_col(clean), SENTENCE_BOUNDARY, -1)
+    return F.split(_col(clean), boundary, -1)
 
 
-def split_sentences(docs: DataFrame, clean_col: str = "clean", keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per non-empty sentence: ``sent_pos`` counts every piece, so it may skip."""
+def split_sentences(
+    docs: DataFrame, clean_col: str = "clean", keys: tuple[str, ...] = ("doc_id",), boundary: str = SENTENCE_BOUNDARY
+) -> DataFrame:
+    """One row per non-empty sentence between matches of ``boundary``: ``sent_pos`` counts every piece, so it may skip."""
     exploded = docs.where(F.col(clean_col).isNotNull()).select(
-        *keys, F.posexplode(sentence_pieces_expr(clean_col)).alias("sent_pos", "sentence")
+        *keys, F.posexplode(sentence_pieces_expr(clean_col, boundary)).alias("sent_pos", "sentence")
     )
     return exploded.where(F.col("sentence") != "").withColumn("sent_pos", F.col("sent_pos").cast("int"))
 
