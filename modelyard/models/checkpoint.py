@@ -76,7 +76,9 @@ def weights_to_numpy(weights: DataFrame) -> dict:
     """Collect a model's named tensors as NumPy arrays (model weights are small by design)."""
     import numpy as np
 
-    return {r["name"]: np.asarray(r["data"], dtype=np.float64).reshape(r["shape"]) for r in weights.collect()}
+    held = weights.select("name", "shape", F.col("data").cast("array<double>")).toArrow()
+    columns = zip(held["name"].to_pylist(), held["shape"].to_pylist(), held["data"])
+    return {name: data.values.to_numpy(zero_copy_only=False).reshape(shape) for name, shape, data in columns}
 
 
 def numpy_to_weights(spark: SparkSession, tensors: Mapping) -> DataFrame:
