@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -84,6 +85,39 @@ def test_repeated_lines(spark, odd_docs, no_docs):
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_longer_lines_may_have_more_edits(spark):
+    draw = random.Random(3)
+    lines: list[list[str]] = []
+    for _ in range(25):  # made-up lines, each followed by edited copies on both sides of the bound
+        base = [f"w{draw.randrange(60)}" for _ in range(draw.randint(5, 60))]
+        lines.append(base)
+        for _ in range(6):
+            copy = list(base)
+            for _ in range(max(1, len(base) // 5) + draw.randint(-2, 1)):
+                at = draw.randrange(len(copy))
+                copy[at : at + draw.randint(0, 1)] = draw.choice([[], ["new"], [f"w{draw.randrange(60)}"]])
+            lines.append(copy)
+    lines += [["ha"] * 30, ["ha"] * 12 + ["ho"] + ["ha"] * 14]
+    draw.shuffle(lines)
+
+    def near(a: list[str], b: list[str]) -> bool:
+        longest = max(len(a), len(b))
+        return a == b or (longest >= 5 and word_edits(a, b) <= longest // 5)
+
+    want = {i for i, line in enumerate(lines) if any(near(line, earlier) for earlier in lines[:i])}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r["doc_id"] for r in drop_repeated_lines(docs).where("n_removed = 1").collect()} == want
+
+
 def test_fingerprints_see_edits_and_order(spark):
     words = [f"w{i}" for i in range(400)]
     text, swapped = " ".join(words), " ".join(words[200:] + words[:200])
