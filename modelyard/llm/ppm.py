@@ -146,10 +146,72 @@ def most_frequent(counts: DataFrame, key: str, most: int) -> pa.Table:
     return counts.where(F.col("n") >= least).select(key, "n").toArrow()
 
 
-def worker_models(shared, order: int) -> tuple[dict[bytes, float], ByteModel]:
-    """Logarithms of word counts, and the byte model, built from the broadcast counts."""
-    words, logs, grams, counts = shared.value
-    return dict(zip(words.to_pylist(), logs.tolist())), ByteModel(grams, counts, order)
+class FrequentGrams:
+    """Scores of the most frequent grams; the others are not a number here."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        by_key = np.argsort(grams)
+        self.table, self.scores = KeyTable(grams[by_key], scores[by_key]), np.append(scores[by_key], np.nan)
+
+    def log_probability(self, keys: np.ndarray) -> np.ndarray:
+        return self.scores[self.table.find(keys)]
+
+
+def worker_models(shared, order: int, whole: bool) -> tuple[dict[bytes, float], ByteModel | FrequentGrams]:
+    """Logarithms of word counts, and the byte model from all counts or else the scores of frequent grams."""
+    words, logs, grams, values = shared.value
+    return dict(zip(words.to_pylist(), logs.tolist())), ByteModel(grams, values, order) if whole else FrequentGrams(grams, values)
+
+
+def _last(key: Column, size: int) -> Column:
+    """The last ``size`` bytes of a key."""
+    return key.bitwiseAND(F.lit((1 << 8 * size) - 1 if size < 8 else -1).cast("long"))
+
+
+def trie_levels(grams: DataFrame, order: int) -> list[tuple[DataFrame, DataFrame]]:
+    """The trie of :class:`ByteModel` as tables: for each order the pairs (``pair``, ``n``) and the contexts.
+
+    A context has its ``total``, the ``kinds`` of bytes after it, and what the shorter context
+    has ``left`` and ``fresh`` (total and kinds) without those bytes.
+    """
+    pairs = [grams.select(F.col("gram").alias("pair"), "n")]
+    for size in range(order, 0, -1):
+        pairs.insert(0, stage_table(pairs[0].groupBy(_last(F.col("pair"), size).alias("pair")).agg(F.sum("n").alias("n")), "pairs"))
+    levels: list[tuple[DataFrame, DataFrame]] = []
+    for size, own in enumerate(pairs):
+        each = own.select(F.shiftrightunsigned("pair", 8).alias("context"), "n", _last(F.col("pair"), size).alias("_pair"))
+        sums = [F.sum("n").alias("total"), F.count("*").alias("kinds")]
+        if not levels:
+            contexts = each.groupBy("context").agg(*sums).withColumns({"left": F.lit(1).cast("long"), "fresh": SYMBOLS - F.col("kinds")})
+        else:
+            shorter, above = (t.toDF(*(f"_{c}" for c in t.columns)) for t in levels[-1])
+            contexts = each.join(shorter, "_pair").groupBy("context").agg(*sums, F.sum("_n").alias("_taken"))
+            contexts = contexts.join(above, _last(F.col("context"), size - 1) == F.col("_context"))
+            contexts = contexts.select("context", "total", "kinds", (F.col("_total") - F.col("_taken")).alias("left"), (F.col("_kinds") - F.col("kinds")).alias("fresh"))
+        levels.append((own, stage_table(contexts, "contexts")))
+    return levels
+
+
+def gram_scores(asked: DataFrame, levels: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``gram`` and its ``_score``, the same as :meth:`ByteModel.log_probability`, by joins with all counts."""
+    state = asked.select("gram", F.lit(0.0).alias("_score"), F.lit(None).cast("double").alias("_rest"), F.lit(0.0).alias("_escape"), F.lit(True).alias("_open"))
+    for size in range(len(levels) - 1, -1, -1):
+        pairs, contexts = levels[size]
+        state = state.join(pairs, _last(F.col("gram"), size + 1) == F.col("pair"), "left")
+        state = state.join(contexts, _last(F.shiftrightunsigned("gram", 8), size) == F.col("context"), "left")
+        known, seen, some = F.col("total").isNotNull(), F.col("n").isNotNull(), F.col("fresh") > 0
+        hit = F.log10(F.col("n") - HELD_BACK) - F.coalesce("_rest", F.log10("total"))
+        miss = F.when(F.col("_rest").isNull(), F.log10(HELD_BACK * F.col("kinds") / F.col("total"))).otherwise(F.col("_escape"))
+        if size == 0:  # bytes never seen share the last escape
+            miss = miss - F.log10(F.greatest("fresh", F.lit(1)))
+        state = state.select(
+            "gram",
+            (F.col("_score") + F.when(F.col("_open") & seen, hit).when(F.col("_open") & known, miss).otherwise(0.0)).alias("_score"),
+            F.when(known, F.when(some, F.log10("left")).otherwise(0.0)).alias("_rest"),
+            F.when(known & some, F.log10(HELD_BACK * F.col("fresh") / F.col("left"))).otherwise(0.0).alias("_escape"),
+            (F.col("_open") & ~seen).alias("_open"),
+        )
+    return state.select("gram", "_score")
 
 
 def corpus_counts(docs: DataFrame, order: int) -> DataFrame:
@@ -203,8 +265,8 @@ def score_texts(
     training texts), ``train_tokens``, ``base_score`` (log10 probability by word counts plus
     one) and ``score`` (log10 probability by the byte model). The counts cover all training
     texts. Two tables of bounded size are broadcast: the ``most_grams`` most frequent contexts
-    with their bytes, where shorter contexts answer for the others, and the ``most_words`` most
-    frequent words; rarer words are joined with their counts. Null texts are empty: only an end
+    with their bytes, and the ``most_words`` most frequent words; all others are joined with
+    their counts, so the bounds do not change the scores. Null texts are empty: only an end
     mark. Repeated rows and null ids keep their rows, other columns are not read, and without
     training texts every byte is equally likely.
     """
@@ -215,20 +277,30 @@ def score_texts(
     words, grams = counts.where("word is not null").select("word", "n"), counts.where("gram is not null").select("gram", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent, top = most_frequent(words, "word", most_words), most_frequent(grams, "gram", most_grams)
+    whole = grams.count() == len(top)
+    if not whole:
+        levels = trie_levels(grams, order)
+        totals = levels[order][1].select("context", "total")
+        least = min(top["n"].to_pylist(), default=None)
+        known = grams.where(F.col("n") >= F.lit(least)).join(totals, F.shiftrightunsigned("gram", 8) == F.col("context"))
+        top = known.select("gram", (F.log10(F.col("n") - HELD_BACK) - F.log10("total")).alias("n")).toArrow()
     shared = spark.sparkContext.broadcast(
         (frequent["word"].combine_chunks(), np.log10(frequent["n"].to_numpy() + 1.0), top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float))
     )
     key = uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, model = worker_object(key, lambda: worker_models(shared, order))
+        logs, model = worker_object(key, lambda: worker_models(shared, order, whole))
         for batch in batches:
-            size, known, base, likely, rare = [], [], [], [], []
+            size, known, base, likely, rare, missed = [], [], [], [], [], []
             for texts in by_bytes((t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()), 1 << 18):
                 split = [t.lower().split() for t in texts]
                 plain = list(map(joined_words, split))
-                each = model.log_probability(context_keys(plain, order))
-                likely.append(np.add.reduceat(each, np.cumsum([0, *map(len, plain[:-1])])))
+                keys = context_keys(plain, order)
+                each, starts = model.log_probability(keys), np.cumsum([0, *map(len, plain[:-1])])
+                unknown = np.isnan(each)
+                likely.append(np.add.reduceat(np.where(unknown, 0.0, each), starts))
+                missed.append((keys[unknown], np.add.reduceat(unknown, starts, dtype=np.int64)))
                 for some in split:
                     some.append(END)
                     found = [x for x in map(logs.get, some) if x is not None]
@@ -238,18 +310,25 @@ def score_texts(
                     rare.append([xxhash.xxh64_intdigest(w, 42) for w in some if w not in logs] if len(found) < len(some) else [])
             flat = np.fromiter((h for some in rare for h in some), np.uint64).view(np.int64)
             offsets = np.cumsum([0, *map(len, rare)]).astype(np.int32)
+            grams_at = np.cumsum(np.concatenate([[0], *(n for _, n in missed)])).astype(np.int32)
+            missing = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in missed)]).view(np.int64)
             columns = [pa.array(size, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(np.concatenate([np.zeros(0), *likely]))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                names=[id_col, "n_tokens", "_known", "_base", "score", "_rare"],
+                [batch.column(0), *columns, *(pa.ListArray.from_arrays(pa.array(at), pa.array(v)) for at, v in ((offsets, flat), (grams_at, missing)))],
+                names=[id_col, "n_tokens", "_known", "_base", "score", "_rare", "_grams"],
             )
 
     docs = spread(docs.select(F.col(id_col), text))
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = docs.mapInArrow(score, f"`{id_col}` {kind}, n_tokens long, _known long, _base double, score double, _rare array<long>")
+    scored = docs.mapInArrow(score, f"`{id_col}` {kind}, n_tokens long, _known long, _base double, score double, _rare array<long>, _grams array<long>")
     scored = stage_table(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
     rest = scored.select("_row", F.explode("_rare").alias("_word")).join(words.select(F.xxhash64("word").alias("_word"), "n"), "_word")
     rest = rest.groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_rest"))
+    if not whole:
+        missing = scored.select("_row", F.explode("_grams").alias("gram"))
+        answers = stage_table(gram_scores(missing.select("gram").distinct(), levels), "gram_scores")
+        more = missing.join(answers, "gram").groupBy("_row").agg(F.sum("_score").alias("_score"))
+        scored = scored.join(more, "_row", "left").withColumn("score", F.col("score") + F.coalesce("_score", F.lit(0.0)))
     each = float(np.log10(tokens + distinct + 1))
     return scored.join(rest, "_row", "left").select(
         id_col,
