@@ -85,6 +85,13 @@ def test_repeated_lines(spark, odd_docs, no_docs):
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_with_one_equal_hash_sum_are_kept_apart(spark):
+    # made-up words: the 40-bit sums of xxhash64(word, next word) are the same for the first two lines
+    lines = ["w785640 b c d", "w3604483 b c d", "w3604483 b c d e"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert dict(drop_repeated_lines(docs).select("doc_id", "n_removed").collect()) == {0: 0, 1: 0, 2: 1}
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
