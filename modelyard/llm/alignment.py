@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ from modelyard.llm.staging import by_bytes, stage_table, worker_object
 CUT = re.compile(rb" (?:(?<=[!-~] )|(?<=[\xc3-\xdf][\x80-\xbf] ))")
 ENDS_VISIBLY = re.compile(rb"(?:[!-~]|[\xc3-\xdf][\x80-\xbf])\Z")
 
-PART = "row long, part int, open_start binary, open_end binary, numbers array<long>, groups binary, pairs array<long>, pair_links array<long>"
-COUNTED = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+
+#: Aligned texts: tokens of A and B, groups, and whether a tokenizer changed the text; the
+#: groups, each with a sign after it; and how often each pair of ids is linked in the text.
+ALIGNED = "numbers array<long>, groups binary, pairs array<long>, pair_links array<long>"
+PART = f"row long, part int, open_start binary, open_end binary, {ALIGNED}"
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -67,9 +71,9 @@ class Links:
 
 
 class Aligner:
-    """Aligned units and their totals, each kept under a number until ``clear``."""
+    """Aligned units and their totals, each kept under a number until ``make_room``."""
 
-    def __init__(self, byte_tokenizer: str, piece_model: bytes, links: Links | None = None, limit: int = 400_000):
+    def __init__(self, byte_tokenizer: str, piece_model: bytes, limit: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -86,28 +90,37 @@ class Aligner:
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("the piece model has pieces that go on after a blank, so texts can't be cut at blanks")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.links, self.limit = links, limit
-        self.clear()
-
-    def clear(self) -> None:
+        self.a_lengths, self.b_lengths = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
+        # each id with the sign after it: within its group, and as its group's last of that tokenizer
+        self.signed = [b"%d%s" % (i, sign) for size, last in ((len(self.a_bytes), b"|"), (len(pieces), b";")) for i in range(size) for sign in (b",", last)]
+        self.limit = limit
         self.number: dict[bytes, int] = {}
+        self.uses = np.zeros(0, np.int64)
+        self.totals = np.zeros((0, 4), np.int64)  # tokens of A and B, groups, and whether the unit's bytes changed
         self.groups: list[bytes] = []
-        self.totals = np.zeros((0, 7), np.int64)  # the columns of COUNTED and whether the unit's bytes changed
-        self.pairs, self.pair_unit = [], []
-
-    def is_full(self) -> bool:
-        return len(self.number) > self.limit
+        self.links: list[bytes] = []  # each unit's linked pairs
+
+    def make_room(self) -> None:
+        """Forget units that occurred only once, if there are too many; ``units`` then gives new numbers."""
+        if len(self.number) > self.limit:
+            often = self.uses > 1
+            kept = np.flatnonzero(often).tolist() if often.sum() < self.limit / 2 else []
+            units = list(self.number)
+            self.number = {units[k]: new for new, k in enumerate(kept)}
+            self.groups, self.links = [self.groups[k] for k in kept], [self.links[k] for k in kept]
+            self.totals, self.uses = self.totals[kept], np.zeros(len(kept), np.int64)
 
     def units(self, units: list[bytes]) -> np.ndarray:
         """The units' numbers; new ones are aligned many at a time."""
         fresh = set(units).difference(self.number)
-        alone = [u for u in fresh if not ENDS_VISIBLY.search(u)]
-        joined = [u for u in fresh if ENDS_VISIBLY.search(u)]
-        totals = [self.align([u]) for u in alone]
-        totals += [self.align(joined[i : i + 256]) for i in range(0, len(joined), 256)]
+        joined = list(filter(ENDS_VISIBLY.search, fresh))
+        totals = [self.align([u]) for u in fresh.difference(joined)]
+        totals += [self.align(joined[i : i + 1_024]) for i in range(0, len(joined), 1_024)]
         if totals:
             self.totals = np.concatenate([self.totals, *totals])
-        return np.fromiter(map(self.number.__getitem__, units), np.int64, len(units))
+        numbers = np.fromiter(map(self.number.__getitem__, units), np.int64, len(units))
+        self.uses = np.pad(self.uses, (0, len(self.number) - len(self.uses))) + np.bincount(numbers, minlength=len(self.number))
+        return numbers
 
     def align(self, units: list[bytes]) -> np.ndarray:
         """Align new units that follow each other, and return their totals."""
@@ -122,46 +135,43 @@ class Aligner:
         self.number.update((u, first + k) for k, u in enumerate(units))
         if not same:
             self.groups.append(b"")
-            return np.array([[0, 0, 0, 0, 0, 0, 1]])
-        a_ends, b_ends = (np.cumsum([len(table[i]) for i in ids]) - 2 for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        a, b = np.array(a)[a_ends > 0], np.array(b)[b_ends > 0]
-        a_ends, b_ends = a_ends[a_ends > 0], b_ends[b_ends > 0]
-        ids, ends = np.concatenate([a, b]), np.concatenate([a_ends, b_ends])
-        shared = np.intersect1d(a_ends, b_ends)
-        closes = np.isin(ends, shared)
-        side = np.repeat([0, 1], [len(a), len(b)])
-        order = np.lexsort((side, np.searchsorted(shared, ends)))  # keeps the order within a group's side
-        marks = np.where(closes, np.where(side, ";", "|"), ",")[order].tolist()
-        written = [f"{i}{mark}" for i, mark in zip(ids[order].tolist(), marks)]
+            self.links.append(b"")
+            return np.array([[0, 0, 0, 1]])
+        a, b = np.array(a), np.array(b)
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]) - 2, np.cumsum(self.b_lengths[b]) - 2
+        a, a_ends, b, b_ends = a[a_ends > 0], a_ends[a_ends > 0], b[b_ends > 0], b_ends[b_ends > 0]
+        ends = np.zeros((2, len(text) - 1), bool)
+        ends[0, a_ends], ends[1, b_ends] = True, True
+        a_closes, b_closes = ends[1, a_ends], ends[0, b_ends]
+        shared = a_ends[a_closes]
+        # a group's tokens of A stand before those of B, and these before the next group
+        a_upto, b_upto = (np.concatenate([[0], np.flatnonzero(c) + 1]) for c in (a_closes, b_closes))
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + b_upto[np.cumsum(a_closes) - a_closes]] = 2 * a + a_closes
+        written[np.arange(len(b)) + a_upto[np.cumsum(b_closes) - b_closes + 1]] = 2 * (b + len(self.a_bytes)) + b_closes
+        written = list(map(self.signed.__getitem__, written.tolist()))
         # all of these are counted up to each unit's end
         upto = np.cumsum([len(u) + 1 for u in units])
         counts = np.array([np.searchsorted(e, upto, "right") for e in (a_ends, b_ends, shared)])
         starts = [0, *(counts[0] + counts[1]).tolist()]
-        self.groups += ["".join(written[s:e]).encode() for s, e in zip(starts, starts[1:])]
-        pairs = (ids[: len(a)][closes[: len(a)]] << 32) | ids[len(a) :][closes[len(a) :]]
-        unit = np.searchsorted(upto, shared)
-        self.pairs.append(pairs)
-        self.pair_unit.append(first + unit)
-        scores = self.links.scores(pairs) if self.links else ()
-        sums = [np.bincount(unit, s, len(units)).astype(np.int64) for s in scores] or np.zeros((2, len(units)), np.int64)
-        own = np.diff(counts, prepend=0)
-        return np.stack([*own, own[2], *sums, np.zeros(len(units), np.int64)], axis=1)
+        self.groups += [b"".join(written[s:e]) for s, e in zip(starts, starts[1:])]
+        pairs = ((a[a_closes] << 32) | b[b_closes]).tobytes()
+        starts = [0, *(8 * counts[2]).tolist()]
+        self.links += [pairs[s:e] for s, e in zip(starts, starts[1:])]
+        return np.column_stack([np.diff(counts, prepend=0).T, np.zeros(len(units), np.int64)])
 
     def written(self, numbers: np.ndarray) -> bytes:
         """The groups of the units with these numbers, each with a sign after it."""
         return b"".join(map(self.groups.__getitem__, numbers.tolist()))
 
-    def pair_counts(self, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Linked pairs and how often they occur, if each unit occurs as often as ``times`` says."""
-        if not self.pairs:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        return summed(np.concatenate(self.pairs), times[np.concatenate(self.pair_unit)])
+    def pair_counts(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The linked pairs of these units, and how often each is linked."""
+        return np.unique(np.frombuffer(b"".join(map(self.links.__getitem__, numbers.tolist())), np.int64), return_counts=True)
 
 
 def summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    some = counts > 0
-    keys, at = np.unique(pairs[some], return_inverse=True)
-    return keys, np.bincount(at, counts[some], len(keys)).astype(np.int64)
+    keys, at = np.unique(pairs, return_inverse=True)
+    return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
 
 
 @dataclass
@@ -173,7 +183,7 @@ class Part:
 
     start: bytes
     end: bytes | None = None
-    numbers: np.ndarray = field(default_factory=lambda: np.zeros(7, np.int64))
+    numbers: np.ndarray = field(default_factory=lambda: np.zeros(4, np.int64))
     groups: bytes = b""
     pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     pair_links: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
@@ -192,10 +202,9 @@ class Part:
         """This part with ``units`` after its closed groups; its ``end`` stays."""
         if not units:
             return self
-        if aligner.is_full():
-            aligner.clear()
+        aligner.make_room()
         rows = aligner.units(units)
-        links = aligner.pair_counts(np.bincount(rows, minlength=len(aligner.number)))
+        links = aligner.pair_counts(rows)
         return self.add(Part(b"", b"", aligner.totals[rows].sum(axis=0), aligner.written(rows), *links), self.end)
 
     def join(self, other: Part, aligner: Aligner) -> Part:
@@ -293,76 +302,52 @@ def align_tokenizers(
 
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"))
     is_long = F.octet_length("text") > part_bytes
-    short = spread(rows.where(~is_long))
     long = stage_table(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
-    aligned = stage_table(align_long_texts(long.select("row", "text"), lambda: worker_object(key, lambda: Aligner(*shared.value)), part_bytes), "aligned")
+    parts = align_long_texts(long.select("row", "text"), lambda: worker_object(key, lambda: Aligner(*shared.value)), part_bytes)
 
-    def aligned_texts(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[tuple]:
-        """Per list of texts: its units' numbers, where each text's start, and the texts' totals."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = worker_object(key, lambda: Aligner(*shared.value))
         for batch in batches:
+            at = 0
             for texts in by_bytes(batch.column("text").to_pylist(), 1 << 20):
+                aligner.make_room()
                 split = [CUT.split(t) for t in texts]
-                yield None  # the caller may clear the aligner here
                 numbers = aligner.units([u for units in split for u in units])
                 starts = np.cumsum([0, *map(len, split)])
                 totals = np.add.reduceat(aligner.totals[numbers], starts[:-1])
-                totals[(totals[:, 6] > 0) | (np.array([len(t) for t in texts]) == 0)] = 0
-                yield numbers, starts, totals
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = worker_object(key, lambda: Aligner(*shared.value))
-        times = np.zeros(0, np.int64)
-
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in aligner.pair_counts(np.pad(times, (0, len(aligner.number) - len(times))))], names=["pair", "n"])
-
-        for found in aligned_texts(batches, aligner):
-            if found:
-                numbers, starts, totals = found
-                whole = np.repeat(totals[:, 0] > 0, np.diff(starts))
-                more = np.bincount(numbers[whole], minlength=len(aligner.number))
-                times = more + np.pad(times, (0, len(more) - len(times)))
-            elif aligner.is_full():
-                yield counted()
-                aligner.clear()
-                times = np.zeros(0, np.int64)
-        yield counted()
-
-    long_pairs = aligned.where("numbers[6] = 0").select(F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("pair_links").alias("n"))))
-    pairs = short.select("text").mapInArrow(count, "pair long, n long").unionByName(long_pairs)
-    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+                totals[[not t for t in texts]] = [0, 0, 0, 1]
+                links = [aligner.pair_counts(numbers[s:e]) for s, e in zip(starts, starts[1:])]
+                columns = [totals.tolist(), [aligner.written(numbers[s:e]) for s, e in zip(starts, starts[1:])], *zip(*links)]
+                kinds = [pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([batch.column("_id").slice(at, len(texts)), *map(pa.array, columns, kinds)], names=["_id", *(f.split()[0] for f in ALIGNED.split(", "))])
+                at += len(texts)
+
+    short_rows = spread(rows.where(~is_long)).mapInArrow(align, f"_id {rows.schema['_id'].dataType.simpleString()}, {ALIGNED}")
+    long_rows = parts.join(long.select("row", "_id"), "row").select(*short_rows.columns)
+    # written once, as the tokenizers take most of the time; ids repeat as words do, so this is smaller than the texts
+    aligned = stage_table(short_rows.unionByName(long_rows), "aligned", compression="zstd")
+
+    has_tokens = F.col("numbers")[3] == 0
+    linked = aligned.where(has_tokens).select(F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("pair_links").alias("n"))))
+    found = linked.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     links = spark.sparkContext.broadcast(Links.of(*(found.column(c).to_numpy() for c in ("pair", "n"))))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = worker_object(key + "links", lambda: Aligner(*shared.value, links.value))
-        for batch in batches:
-            all_totals, groups = [np.zeros((0, 7), np.int64)], []
-            for found in aligned_texts([batch], aligner):
-                if found:
-                    numbers, starts, totals = found
-                    all_totals.append(totals)
-                    groups += [aligner.written(numbers[s:e])[:-1] if n else b"" for s, e, n in zip(starts, starts[1:], totals[:, 0])]
-                elif aligner.is_full():
-                    aligner.clear()
-            columns = np.concatenate(all_totals)[:, :6].T
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), *map(pa.array, columns), pa.array(groups, pa.binary()).cast(pa.string())], names=["_id", *COUNTED, "groups"])
-
-    def describe_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                part = read_part(row)
-                best, counts = (int((s * part.pair_links).sum()) for s in links.value.scores(part.pairs)) if not part.numbers[6] else (0, 0)
-                numbers = [*part.numbers[:4].tolist(), best, counts] if not part.numbers[6] else [0] * 6
-                groups = part.groups[:-1].decode() if numbers[0] else ""
-                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (row["row"], *numbers, groups)], names=["row", *COUNTED, "groups"])
+    @F.pandas_udf("n_best long, count_sum long")
+    def score(pairs: pd.Series, times: pd.Series) -> pd.DataFrame:
+        starts = np.cumsum([0, *map(len, pairs)])
+        best, counts = links.value.scores(np.concatenate([*pairs, np.empty(0, np.int64)]))
+        weights = np.concatenate([*times, np.empty(0, np.int64)])
+        sums = [np.diff(np.concatenate([[0], np.cumsum(s * weights)])[starts]) for s in (best, counts)]
+        return pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
 
-    totals = ", ".join(f"{c} long" for c in COUNTED) + ", groups string"
-    short_rows = short.select("_id", "text").mapInArrow(describe, f"_id {rows.schema['_id'].dataType.simpleString()}, {totals}")
-    long_rows = long.select("row", "_id").join(aligned.mapInArrow(describe_long, f"row long, {totals}"), "row").drop("row")
-    return short_rows.unionByName(long_rows).withColumnRenamed("_id", id_col)
+    nothing = F.array().cast("array<long>")
+    scored = aligned.withColumn("has_tokens", has_tokens).withColumn("scores", score(*(F.when(F.col("has_tokens"), F.col(c)).otherwise(nothing) for c in ("pairs", "pair_links"))))
+    counts = [F.when(F.col("has_tokens"), F.col("numbers")[i]).otherwise(0).alias(name) for i, name in enumerate(("n_a", "n_b", "n_groups"))]
+    groups = F.when(F.col("has_tokens"), F.substring(F.col("groups").cast("string"), F.lit(1), F.octet_length("groups") - 1)).otherwise("")
+    return scored.select(F.col("_id").alias(id_col), *counts, counts[2].alias("n_links"), "scores.n_best", "scores.count_sum", groups.alias("groups"))
 
 
 def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a byte-level and a piece tokenizer's tokens match in every document."""
     aligned = align_tokenizers(read_table(spark, tables_dir, "documents"))
-    return aligned.select("doc_id", *COUNTED, F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return aligned.select("*", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")).drop("groups")
