@@ -206,6 +206,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large input already arrives in many splits and is left as it is.  A small
     file read as one split (one Parquet row group) would otherwise put all of a
     job's per-row Python work (decoding, resizing, scoring) on one core.
+    ``df`` should come straight from a scan: counting the partitions of a joined or
+    grouped table runs its shuffles.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

@@ -19,6 +19,10 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
+#: The reason given for files of any other format.
+NOT_A_PNG = "not a PNG file"
+
+
 class DecodeError(ValueError):
     """The bytes are not an image this decoder can read."""
 
@@ -86,7 +90,7 @@ def decode_png(data: bytes) -> np.ndarray:
     dropped; palette images are expanded. Anything else raises :class:`DecodeError`.
     """
     if not data.startswith(PNG_SIGNATURE):
-        raise DecodeError("not a PNG file")
+        raise DecodeError(NOT_A_PNG)
     pos, header, palette, chunks = 8, None, None, []
     while pos + 8 <= len(data):
         (length,) = struct.unpack(">I", data[pos : pos + 4])
@@ -164,6 +168,26 @@ def resize_bilinear(img: np.ndarray, height: int, width: int) -> np.ndarray:
     return (1.0 - wy) * top + wy * bottom
 
 
+def _smoothed(values: np.ndarray, factor: float) -> np.ndarray:
+    """``values`` smoothed along their first axis for shrinking it by ``factor``; pixels beyond the edge repeat it."""
+    if factor <= 1:
+        return values
+    sigma = (factor - 1) / 2
+    reach = math.ceil(4 * sigma)
+    weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
+    padded = np.concatenate([values[:1].repeat(reach, axis=0), values, values[-1:].repeat(reach, axis=0)])
+    return sum(w * padded[k : k + len(values)] for k, w in enumerate(weights / weights.sum()))
+
+
+def shrink_smoothly(img: np.ndarray, height: int, width: int) -> np.ndarray:
+    """:func:`resize_bilinear` after a Gaussian filter on each axis that shrinks, so that fine lines don't vanish.
+
+    The standard deviation is half the shrinking factor less 1, in source pixels.
+    """
+    smooth = _smoothed(img.astype(np.float64), img.shape[0] / height).swapaxes(0, 1)
+    return resize_bilinear(_smoothed(smooth, img.shape[1] / width).swapaxes(0, 1), height, width)
+
+
 def to_byte_range(values: np.ndarray) -> np.ndarray:
     """Round half up and clamp to 0..255."""
     return np.clip(np.floor(values + 0.5), 0.0, 255.0)

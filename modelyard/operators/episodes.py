@@ -73,7 +73,7 @@ def sample_episode_classes(classes: DataFrame, n_episodes: int, n_way: int, seed
 
 
 def sample_support_query(
-    episode_classes: DataFrame, ranked: DataFrame, n_support: int, n_query: int, seed: int
+    episode_classes: DataFrame, ranked: DataFrame, n_support: int, n_query: int, seed: int, most_classes: int | None = None
 ) -> DataFrame:
     """Disjoint support and query members per episode and class.
 
@@ -81,6 +81,9 @@ def sample_support_query(
     :func:`rank_members`).  A seeded shuffle of the class gives the first
     ``n_support`` members as support and up to ``n_query`` more as queries; a class
     with at most ``n_support`` members yields support rows only.
+
+    With ``most_classes``, a bound on the rows of ``episode_classes``, picks that are few enough
+    are broadcast without being counted.
     """
     keys = [F.col("episode_id"), F.col("label")]
     chosen = sample_without_replacement(F.col("size"), F.lit(n_support + n_query), seed, "member", *keys)
@@ -95,8 +98,8 @@ def sample_support_query(
         F.when(F.col("pos") < n_support, F.lit("support")).otherwise(F.lit("query")).alias("role"),
         (F.col("start") + F.col("pick.i") + 1).alias("member_rank"),
     )
-    # The number of picks follows from the episode parameters, not from the table.
-    return ranked.drop("label").join(broadcast_if_small(picks, BROADCAST_PICKS), "member_rank").drop("member_rank")
+    few = most_classes is not None and most_classes * (n_support + n_query) <= BROADCAST_PICKS
+    return ranked.drop("label").join(F.broadcast(picks) if few else picks, "member_rank").drop("member_rank")
 
 
 def class_prototypes(support: DataFrame, compat: bool = False, n_way: int | None = None) -> DataFrame:
@@ -209,11 +212,11 @@ def nearest_prototype(scored: DataFrame) -> DataFrame:
 
 
 def episode_metrics(nearest: DataFrame) -> DataFrame:
-    """Per episode: query count, mean negative log-likelihood and accuracy."""
+    """Per episode: query count, mean negative log-likelihood and accuracy. A query without a label is not correct."""
     return nearest.groupBy("episode_id").agg(
         F.count("*").alias("n_queries"),
         F.avg(-F.col("log_prob_true")).alias("loss"),
-        F.avg(F.col("correct").cast("double")).alias("accuracy"),
+        F.avg(F.coalesce(F.col("correct"), F.lit(False)).cast("double")).alias("accuracy"),
     )
 
 
@@ -239,8 +242,9 @@ def sample_episodes(
     """
     ranked, classes = rank_members(items.select("item_id", "label", "vector"))
     chosen = sample_episode_classes(classes, n_episodes, n_way, seed)
-    picks = sample_support_query(chosen, ranked, n_support, n_query, seed)
-    joined = items.select("item_id", "vector").join(broadcast_if_small(picks, BROADCAST_PICKS), "item_id")
+    picks = sample_support_query(chosen, ranked, n_support, n_query, seed, n_episodes * n_way)
+    few = n_episodes * n_way * (n_support + n_query) <= BROADCAST_PICKS
+    joined = items.select("item_id", "vector").join(F.broadcast(picks) if few else picks, "item_id")
     return joined.select("episode_id", "label", "role", "item_id", "vector")
 
 

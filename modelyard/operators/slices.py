@@ -12,12 +12,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.common import array_sum, ship_package, spread, tensor, unit_draw
-from modelyard.functions.images import resize_bilinear
+from modelyard.common import TENSOR, array_sum, broadcast_if_small, ship_package, spread, tensor, unit_draw
+from modelyard.functions.images import resize_bilinear, shrink_smoothly
 from modelyard.operators.splits import holdout_by_group
 
 # Depth slices of each volume that carry manual fluid annotations.
@@ -49,11 +49,15 @@ def read_scan_slices(spark: SparkSession, path: str, indexes: Sequence[int] | No
     """Scan slices with repeated exports dropped (rows with one ``scan_id`` are identical).
 
     With ``indexes`` only those slices: they are chosen in the scan, before repeats are looked for.
+    Repeats are found by id and place in the files alone, so no pixels are shuffled for them.
     """
     slices = spark.read.schema(SCAN_SCHEMA).parquet(path)
     if indexes is not None:
         slices = select_slices(slices, indexes)
-    return slices.dropDuplicates(["scan_id"])
+    placed = slices.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    copy = F.row_number().over(Window.partitionBy("scan_id").orderBy("_file", "_row"))
+    repeats = placed.select("scan_id", "_file", "_row").withColumn("_copy", copy).where("_copy > 1").select("_file", "_row")
+    return spread(placed).join(broadcast_if_small(repeats, 1_000_000), ["_file", "_row"], "left_anti").select(*slices.columns)
 
 
 def scale_expr(values: Column | str, divisor: float = 255.0) -> Column:
@@ -76,18 +80,20 @@ def select_slices(slices: DataFrame, indexes: Sequence[int] = ANNOTATED_SLICES)
     return slices.where(F.col("slice_idx").isin(list(indexes)))
 
 
-def resize_udf(out_h: int, out_w: int, threshold: float | None = None):
+def resize_udf(out_h: int, out_w: int, threshold: float | None = None, anti_alias: bool = False):
     """A vectorised UDF ``(data, height, width) -> data`` resizing row-major planes.
 
-    With ``threshold`` the result is 1 where the resized value reaches it, else 0.
+    With ``threshold`` the result is 1 where the resized value reaches it, else 0. With
+    ``anti_alias`` planes are smoothed first where they shrink.
     """
+    resized = shrink_smoothly if anti_alias else resize_bilinear
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def resize(data: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
         out = []
         for values, h, w in zip(data, height, width):
             plane = np.asarray(values, dtype=np.float64).reshape(int(h), int(w))
-            res = resize_bilinear(plane, out_h, out_w)
+            res = resized(plane, out_h, out_w)
             if threshold is not None:
                 res = (res >= threshold).astype(np.float64)
             out.append(res.reshape(-1))
@@ -100,23 +106,75 @@ def resize_slices(
     slices: DataFrame,
     image_hw: tuple[int, int] = (INPUT_SIDE, INPUT_SIDE),
     mask_hw: tuple[int, int] = (OUTPUT_SIDE, OUTPUT_SIDE),
+    anti_alias: bool = False,
 ) -> DataFrame:
     """Scaled images and binary masks resized to the network's input and output sizes.
 
     Adds ``image_r`` (intensities / 255, resized) and ``mask_r`` (binarised, resized,
-    then 1 where at least :data:`MASK_THRESHOLD`).
+    then 1 where at least :data:`MASK_THRESHOLD`). ``anti_alias`` smooths images that shrink,
+    never masks.
     """
     ship_package(slices.sparkSession)
-    img = resize_udf(*image_hw)(scale_expr("image"), F.col("height"), F.col("width"))
+    img = resize_udf(*image_hw, anti_alias=anti_alias)(scale_expr("image"), F.col("height"), F.col("width"))
     msk = resize_udf(*mask_hw, threshold=MASK_THRESHOLD)(binarize_expr("fluid_mask"), F.col("height"), F.col("width"))
-    return spread(slices).withColumn("image_r", img).withColumn("mask_r", msk)
+    return slices.withColumn("image_r", img).withColumn("mask_r", msk)
 
 
 def resize_images_to_input(slices: DataFrame, side: int = INPUT_SIDE) -> DataFrame:
     """``slices`` with ``image`` as the network takes it: scaled to [0, 1] and resized to ``[1, side, side]``."""
     ship_package(slices.sparkSession)
     resized = resize_udf(side, side)(scale_expr("image"), F.col("height"), F.col("width"))
-    return spread(slices).withColumn("image", tensor([1, side, side], resized))
+    return slices.withColumn("image", tensor([1, side, side], resized))
+
+
+def contact_sheets(slices: DataFrame, tile: int = 32, across: int = 8) -> DataFrame:
+    """``subject_id, n_slices, sheet``: each subject's slices as ``tile`` x ``tile`` pictures, ``across`` in a row.
+
+    Slices follow ``slice_idx``; places left over are 0. They are shrunk smoothly in the tasks that
+    read them, and only the small pictures of a subject are brought together.
+    """
+    ship_package(slices.sparkSession)
+    small = resize_udf(tile, tile, anti_alias=True)(F.transform("image", lambda v: v.cast("double")), F.col("height"), F.col("width"))
+    schema = T.StructType([slices.schema["subject_id"], T.StructField("n_slices", T.IntegerType()), T.StructField("sheet", TENSOR)])
+
+    def lay_out(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, down = rows.sort_values("slice_idx"), -(-len(rows) // across)
+        tiles = np.zeros((down * across, tile, tile))
+        tiles[: len(rows)] = np.stack(rows["small"]).reshape(-1, tile, tile)
+        sheet = tiles.reshape(down, across, tile, tile).swapaxes(1, 2)
+        return pd.DataFrame({"subject_id": rows["subject_id"][:1], "n_slices": len(rows), "sheet": [{"shape": [down * tile, across * tile], "data": sheet.reshape(-1)}]})
+
+    return slices.select("subject_id", "slice_idx", small.alias("small")).groupBy("subject_id").applyInPandas(lay_out, schema)
+
+
+def audit_annotations(slices: DataFrame, positions: Sequence[int] = ANNOTATED_SLICES) -> DataFrame:
+    """Per subject: how much of its manual fluid annotation is there, and how much of it is doubtful.
+
+    ``n_slices``; ``n_annotated`` slices with any mask value that isn't NaN; ``n_fluid`` slices
+    with a value above 0; ``n_missing`` training ``positions`` without an annotated slice; and
+    ``doubtful_share``, the NaN or negative part of the values at these positions that
+    :func:`binarize_masks` turns into fluid (null if there are none). A null counts as NaN.
+    """
+    def known(x: Column) -> Column:
+        return x.isNotNull() & ~F.isnan(x)
+
+    at_position = F.col("slice_idx").isin(list(positions))
+    fluid = F.filter("fluid_mask", lambda x: ~known(x) | (x != 0))
+    per_slice = slices.select(
+        "subject_id",
+        F.exists("fluid_mask", known).alias("annotated"),
+        F.exists("fluid_mask", lambda x: known(x) & (x > 0)).alias("fluid"),
+        F.when(at_position, F.col("slice_idx")).alias("position"),
+        F.when(at_position, F.size(fluid)).alias("marked"),
+        F.when(at_position, F.size(F.filter(fluid, lambda x: ~known(x) | (x < 0)))).alias("doubtful"),
+    )
+    return per_slice.groupBy("subject_id").agg(
+        F.count("*").alias("n_slices"),
+        F.count_if("annotated").alias("n_annotated"),
+        F.count_if("fluid").alias("n_fluid"),
+        (len(set(positions)) - F.count_distinct(F.when(F.col("annotated"), F.col("position")))).alias("n_missing"),
+        F.try_divide(F.sum("doubtful"), F.sum("marked")).alias("doubtful_share"),
+    )
 
 
 def subject_holdout(slices: DataFrame, n: int = 1) -> DataFrame:

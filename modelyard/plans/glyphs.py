@@ -49,7 +49,9 @@ def image_axis_permute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.standardize_channels(decoded_images(spark, tables_dir)).select("image_id", "image")
+    out = work_path(spark, "decoded_images")
+    decoded_images(spark, tables_dir).select("image_id", "image").write.parquet(out)
+    return I.standardize_channels(spark.read.parquet(out))
 
 
 # --- scoring with the stored encoder ----------------------------------------------------
@@ -87,7 +89,7 @@ def fewshot_image_evaluation(
     """
     from modelyard.operators.episodes import evaluate_few_shot
 
-    images = decoded_images(spark, tables_dir).where(F.col("root") == root)
+    images, _ = G.split_decoded(G.decode_glyphs(G.below_root(read_table(spark, tables_dir, "glyph_files"), root)))
     rotated = I.augment_rotations(images).withColumn(
         "item_id", F.col("image_id") * 4 + (F.col("angle") / 90).cast("long")
     )

@@ -76,18 +76,17 @@ def pixel_classifier_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("split", "loss", "baseline", F.col("n").alias("n_pixels"))
 
 
-def segmentation_scores(spark: SparkSession, tables_dir: str, weights: DataFrame) -> DataFrame:
+def segmentation_scores(spark: SparkSession, tables_dir: str, weights: DataFrame, carried: Sequence[str] = ("split",)) -> DataFrame:
     """Per-pixel class scores of every prepared slice from the U-Net ``weights``.
 
     The slices are those of :func:`scan_slice_prepare` (284x284 inputs); the scores
     cover the 196x196 central output, ``[C_out, 196, 196]`` per slice, beside the
-    slice's split and its 196x196 mask for evaluation.
+    ``carried`` columns of the slice, such as its 196x196 ``mask``.
     """
     from modelyard.models.scoring import segment_slices
 
     prepared = prepared_slices(spark, tables_dir)
-    scores = segment_slices(prepared, weights)
-    return scores.join(prepared.select("subject_id", "slice_idx", "split", "mask"), ["subject_id", "slice_idx"])
+    return segment_slices(prepared, weights, keys=("subject_id", "slice_idx", *carried))
 
 
 def segmentation_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def segmentation_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each slice's ``[C, 196, 196]`` scores are aligned with its 196x196 prepared mask
     (truncated to an integer label), and every pixel counts equally, with no class weights.
     """
-    scored = segmentation_scores(spark, tables_dir, stored_network(spark, tables_dir, "scan"))
+    scored = segmentation_scores(spark, tables_dir, stored_network(spark, tables_dir, "scan"), ("split", "mask"))
     pixels = S.align_labelled_pixels(
         scored.select(
             (F.col("subject_id") * 100 + F.col("slice_idx")).alias("scan_id"),
@@ -119,6 +118,16 @@ def segmentation_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scan_contact_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview picture of every scan volume, for checking volumes by eye."""
+    return S.contact_sheets(scan_slices(spark, tables_dir).select("subject_id", "slice_idx", "height", "width", "image"))
+
+
+def scan_annotation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volumes whose manual fluid masks are missing or doubtful, before a network trains on them."""
+    return S.audit_annotations(scan_slices(spark, tables_dir).select("subject_id", "slice_idx", "fluid_mask"))
+
+
 def scan_fluid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much fluid the stored scan network finds in every slice, annotated or not, and in each subject's slices on average.
 

@@ -56,3 +56,20 @@ SELECT CASE WHEN s.subject_id = top.m THEN 'val' ELSE 'train' END AS split,
 FROM p JOIN s USING (scan_id), top
 GROUP BY 1
 """
+
+SCAN_ANNOTATION_AUDIT_SQL = """
+WITH slices AS (SELECT DISTINCT ON (scan_id) * FROM scan_slices),
+vals AS (
+  SELECT subject_id, scan_id, slice_idx, coalesce(v, 'nan'::FLOAT) AS v,
+         slice_idx IN (10, 15, 20, 25, 28, 30, 32, 35, 40, 45, 50) AS trains
+  FROM (SELECT subject_id, scan_id, slice_idx, unnest(fluid_mask) AS v FROM slices)
+), per_slice AS (
+  SELECT subject_id, scan_id, slice_idx, trains, bool_or(NOT isnan(v)) AS annotated, bool_or(NOT isnan(v) AND v > 0) AS fluid,
+         count(*) FILTER (WHERE v <> 0 OR isnan(v)) AS marked, count(*) FILTER (WHERE isnan(v) OR v < 0) AS doubtful
+  FROM vals GROUP BY ALL
+)
+SELECT subject_id, count(*) AS n_slices, count(*) FILTER (WHERE annotated) AS n_annotated, count(*) FILTER (WHERE fluid) AS n_fluid,
+       11 - count(DISTINCT slice_idx) FILTER (WHERE trains AND annotated) AS n_missing,
+       sum(doubtful) FILTER (WHERE trains) / nullif(sum(marked) FILTER (WHERE trains), 0) AS doubtful_share
+FROM per_slice GROUP BY subject_id
+"""

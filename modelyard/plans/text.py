@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from modelyard.common import broadcast_if_small, read_table, spread, table_path, work_path
 from modelyard.functions import text as T
+from modelyard.functions.scores import clipped_cross_entropy
+from modelyard.operators import abbreviations as A
 from modelyard.operators import embeddings as EM
 from modelyard.operators import splits as SP
 from modelyard.operators import vocabulary as V
@@ -95,6 +97,18 @@ def sentence_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.split_sentences(T.clean_text(corpus(spark, tables_dir)))
 
 
+def sentences_with_learned_abbreviations(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, sent_pos, sentence`` of ``cleaned`` (``doc_id, clean``), with no boundary after an abbreviation.
+
+    The abbreviations are learned from the same texts and written as a table, the second result.
+    """
+    out = work_path(cleaned.sparkSession, "abbreviations")
+    A.dotted_word_counts(cleaned).write.parquet(f"{out}/counts")
+    A.learn_abbreviations(cleaned.sparkSession.read.parquet(f"{out}/counts")).write.parquet(f"{out}/learned")
+    learned = cleaned.sparkSession.read.parquet(f"{out}/learned")
+    return A.split_known_sentences(cleaned, learned), learned
+
+
 def word_tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens_of(corpus(spark, tables_dir))
 
@@ -229,8 +243,8 @@ def embedding_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_embedding_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every kept token of the encoded set with its frozen vector."""
-    docs = labelled_corpus(spark, tables_dir)
-    dataset, vocab, _ = build_text_dataset(docs)
+    out, dataset = _dataset_tables(spark, tables_dir)
+    vocab = spark.read.parquet(f"{out}/vocabulary")
     # Grid ids are all below the cap, and capped ids equal the uncapped ones, so the
     # capped vocabulary yields the same table rows for every id that can occur.
     table = EM.build_embedding_table(vocab, _vectors(spark, tables_dir), VECTOR_DIM, SEED)
@@ -294,7 +308,7 @@ def document_classifier_evaluation(spark: SparkSession, tables_dir: str) -> Data
     scored, classes = document_scores(spark, tables_dir)
     index = F.array_position(F.lit(classes), F.col("label")).cast("int")
     p = F.when(index > 0, F.get("probs", index - 1))
-    loss = -F.log(F.least(F.greatest(p, F.lit(1e-7)), F.lit(1 - 1e-7)))
+    loss = F.when(p.isNotNull(), clipped_cross_entropy(p))
     return scored.groupBy("label").agg(
         F.count("*").alias("n"), F.avg(loss).alias("loss"), F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")
     )

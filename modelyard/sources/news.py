@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelyard.common import broadcast_if_small, work_path
+
 NEWS_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.LongType(), False),
@@ -85,28 +87,46 @@ def write_corpus(corpus: DataFrame, path: str) -> None:
     corpus.write.mode("overwrite").parquet(path)
 
 
-def read_jsonl_corpus(spark: SparkSession, path: str, schema: T.StructType = NEWS_SCHEMA, id_col: str = "record_id") -> DataFrame:
-    """JSON-lines records with the declared schema and a row id.
+def read_jsonl_lines(spark: SparkSession, path: str, schema: T.StructType = NEWS_SCHEMA) -> DataFrame:
+    """Every line that isn't blank: the columns of ``schema``, ``line_no`` from 0 over all lines of all files, and ``broken``.
 
-    Stored ids stay as they are. Records without one are numbered on from the largest
-    stored id (from 0 if there is none) in line order over the files (file path, block
-    start, position), ranked without a single-task window.
+    ``broken`` is the text of a line that isn't a JSON record of the schema, else null. No line
+    is moved: the lines of each split are counted, and their running sum numbers the rest.
     """
-    from modelyard.common import global_rank
-
-    records = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-    largest = records.agg(F.max(id_col)).first()[0]
-    missing = records.where(F.col(id_col).isNull())
-    ordered = missing.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at")
     )
-    ranked = global_rank(ordered, ["_file", "_block", "_pos"], "_line")
-    first = 0 if largest is None else largest + 1
-    numbered = ranked.withColumn(id_col, (F.col("_line") - 1 + first).cast("long")).select(*records.columns)
-    return records.where(F.col(id_col).isNotNull()).unionByName(numbered)
+    out = work_path(spark, "line_counts")
+    lines.groupBy("_file", "_block").agg(F.count("*").alias("_n"), F.min("_at").alias("_first")).write.parquet(out)
+    # one row for each split, however many lines it has
+    earlier = F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = spark.read.parquet(out).select("_file", "_block", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = lines.join(broadcast_if_small(starts, 1_000_000), ["_file", "_block"]).where(F.trim("value") != "")
+    fields = T.StructType([*(T.StructField(f.name, f.dataType) for f in schema.fields), T.StructField("broken", T.StringType())])
+    record = F.from_json("value", fields, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"})
+    return numbered.select((F.col("_at") + F.col("_shift")).alias("line_no"), record.alias("record")).select("record.*", "line_no")
+
+
+def read_jsonl_corpus(spark: SparkSession, path: str, schema: T.StructType = NEWS_SCHEMA, id_col: str = "record_id") -> tuple[DataFrame, DataFrame]:
+    """JSON-lines records with the declared schema and a row id, and the broken lines (``line_no, line``).
+
+    Stored ids stay as they are. A record without one gets its line number, counted on from
+    the largest stored id if there is any.
+    """
+    lines = read_jsonl_lines(spark, path, schema)
+    good = lines.where("broken is null")
+    largest = good.agg(F.max(id_col)).first()[0]
+    own_id = F.coalesce(id_col, F.col("line_no") + (0 if largest is None else largest + 1)).cast("long")
+    return good.withColumn(id_col, own_id).select(*schema.fieldNames()), lines.where("broken is not null").select("line_no", F.col("broken").alias("line"))
+
+
+def ingest_jsonl(spark: SparkSession, path: str, aliases: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The labelled corpus of JSON-lines files and the quarantined lines, both written as tables."""
+    out = work_path(spark, "jsonl_corpus")
+    records, bad = read_jsonl_corpus(spark, path)
+    compose_corpus(records, aliases).write.parquet(f"{out}/corpus")
+    bad.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/corpus"), spark.read.parquet(f"{out}/quarantine")
 
 
 def compose_text(records: DataFrame, first: str = "headline", second: str = "short_description", out: str = "text", sep: str = ". ") -> DataFrame:

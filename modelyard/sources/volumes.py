@@ -41,11 +41,13 @@ def read_volumes(
     decoder: Callable[[bytes, str, str], tuple[np.ndarray, np.ndarray]] = load_npz,
     slice_indexes: Sequence[int] | None = None,
     file_glob: str = "*.npz",
+    wide: bool = False,
 ) -> DataFrame:
     """One row per slice of every volume file below ``path``, in the scan-slice layout.
 
     ``scan_id`` is ``subject_id * 100 + slice_idx``.  With ``slice_indexes`` only
     those slices are emitted.  A file whose two arrays differ in shape is an error.
+    ``wide`` gives 32-bit intensities and 64-bit labels, for scans of more than 15 bits.
     """
     ship_package(spark)
     files = (
@@ -59,6 +61,8 @@ def read_volumes(
             "content",
         )
     )
+    image_type, mask_type = (np.int32, np.float64) if wide else (np.int16, np.float32)
+    schema = SLICE_SCHEMA.replace("smallint", "int").replace("float", "double") if wide else SLICE_SCHEMA
     wanted = None if slice_indexes is None else sorted(set(int(i) for i in slice_indexes))
 
     def explode(batches):
@@ -78,8 +82,8 @@ def read_volumes(
                             k,
                             h,
                             w,
-                            images[:, :, k].astype(np.int16).reshape(-1),
-                            masks[:, :, k].astype(np.float32).reshape(-1),
+                            images[:, :, k].astype(image_type).reshape(-1),
+                            masks[:, :, k].astype(mask_type).reshape(-1),
                         )
                     )
             yield pd.DataFrame(
@@ -87,4 +91,4 @@ def read_volumes(
                 columns=["scan_id", "subject_id", "source_file", "slice_idx", "height", "width", "image", "fluid_mask"],
             )
 
-    return files.mapInPandas(explode, SLICE_SCHEMA)
+    return files.mapInPandas(explode, schema)

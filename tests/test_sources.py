@@ -16,6 +16,7 @@ from modelyard.operators import slices as S
 from modelyard.sources import glyphs as G
 from modelyard.sources import news as N
 from modelyard.sources import vectors as WV
+from modelyard.sources.mixed_images import read_mixed_images
 from modelyard.sources.volumes import read_volumes
 
 
@@ -48,20 +49,60 @@ def test_read_volumes_refuses_mismatched_arrays(spark, scratch_dir):
         read_volumes(spark, folder).collect()
 
 
-def test_read_jsonl_corpus_ids_and_schema(spark, scratch_dir):
+def test_read_jsonl_corpus_numbers_lines_and_sets_broken_ones_aside(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "news_jsonl")
+    os.makedirs(folder)
+    # Made-up news records; one has a field the schema does not declare, and some lines are broken on purpose.
+    lines = [json.dumps({"headline": f"h{i}", "short_description": None if i % 7 == 0 else "text", "extra": i}) for i in range(3_000)]
+    lines[5], lines[2_000] = "{broken", '{"headline": "cut of'
+    for name, part in (("a.jsonl", lines[:1_200]), ("b.jsonl", lines[1_200:])):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(part) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # several splits for each file
+    try:
+        records, bad = N.read_jsonl_corpus(spark, folder)
+        got = {r["record_id"]: r["headline"] for r in records.collect()}
+        quarantined = {r["line_no"]: r["line"] for r in bad.collect()}
+        assert records.rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert quarantined == {5: lines[5], 2_000: lines[2_000]}
+    assert got == {i: f"h{i}" for i in range(3_000) if i not in quarantined}
+
+
+def test_stored_ids_stay_and_new_ones_follow_the_largest(spark, scratch_dir):
     path = os.path.join(scratch_dir, "news.jsonl")
-    # Made-up news records; the second has a field the schema does not declare.
-    records = [
-        {"headline": "A", "short_description": "one", "category": "X"},
-        {"headline": "B", "short_description": "two", "category": "Y", "extra": 1},
-        {"headline": "C", "short_description": None, "category": "X"},
-    ]
+    # Made-up news records.
+    records = [{"record_id": 7, "headline": "A", "short_description": "one"}, {"headline": "B", "short_description": "two"}, {"headline": "C"}]
     with open(path, "w") as fh:
         fh.write("\n".join(json.dumps(r) for r in records) + "\n")
-    got = N.read_jsonl_corpus(spark, path).orderBy("record_id").collect()
-    assert [(r["record_id"], r["headline"]) for r in got] == [(0, "A"), (1, "B"), (2, "C")]
-    texts = [r["text"] for r in N.compose_text(N.read_jsonl_corpus(spark, path)).orderBy("record_id").collect()]
-    assert texts == ["A. one", "B. two", None]
+    got = N.compose_text(N.read_jsonl_corpus(spark, path)[0])
+    assert {r["record_id"]: r["text"] for r in got.collect()} == {7: "A. one", 9: "B. two", 10: None}
+    corpus, bad = N.ingest_jsonl(spark, path)
+    assert corpus.count() == 3 and bad.count() == 0
+
+
+def test_mixed_image_formats_give_the_same_image(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "mixed images", "Greek", "character 01")
+    os.makedirs(folder)
+    # A made-up drawing, written by Java in each format; names don't tell which.
+    jvm = spark._jvm
+    drawing = jvm.java.awt.image.BufferedImage(40, 30, 5)
+    for y in range(30):
+        for x in range(40):
+            drawing.setRGB(x, y, 0xFFFFFF if (x // 10 + y // 10) % 2 else 0x2040A0)
+    for form in ("png", "bmp", "jpg"):
+        assert jvm.javax.imageio.ImageIO.write(drawing, form, jvm.java.io.File(os.path.join(folder, f"{form} +1.scan")))
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not an image")
+    images, refused = read_mixed_images(spark, os.path.join(scratch_dir, "mixed images"))
+    got = {os.path.basename(r["path"])[:3]: r for r in images.collect()}
+    assert set(got) == {"png", "bmp", "jpg"} and {r["label"] for r in got.values()} == {"Greek_character 01_0"}
+    png, bmp, jpg = (np.array(got[f]["image"]["data"]).reshape(28, 28, 3) for f in ("png", "bmp", "jpg"))
+    assert np.array_equal(png, bmp) and np.abs(png - jpg).mean() < 10
+    assert png[0, 0].tolist() == [0xA0, 0x40, 0x20]
+    assert [(os.path.basename(r["path"]), r["reason"]) for r in refused.collect()] == [("notes.txt", "not a PNG file")]
 
 
 def test_read_word_vectors_file(spark, scratch_dir):

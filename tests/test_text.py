@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.functions import text as T
+from modelyard.operators import abbreviations as A
 from modelyard.operators import corpus as C
 from modelyard.operators import embeddings as EM
 from modelyard.operators import splits as SP
@@ -204,3 +205,35 @@ def test_length_quantiles_exact_and_approximate(spark):
     assert exact["words_per_sentence"] == (disc(words), len(words))
     assert exact["sentences_per_document"] == (disc(per_doc), 60)
     assert approx == exact
+    # sketches of two halves of the table, stored and put together, give the same limits
+    halves = C.length_sketches(docs.where("doc_id < 30")).unionByName(C.length_sketches(docs.where("doc_id >= 30")))
+    merged = C.length_limits(C.merge_length_sketches(halves), 0.95)
+    assert {r["measure"]: (r["value"], r["n"]) for r in merged.collect()} == exact
+    none = {r["measure"]: (r["value"], r["n"]) for r in C.length_quantiles_approx(docs.limit(0), 0.95).collect()}
+    assert none == {"words_per_sentence": (None, 0), "sentences_per_document": (None, 0)}
+
+
+def test_token_vectors_come_from_both_parts_of_the_table(spark):
+    # id 2 makes up half of all tokens; id 9 has no vector
+    ids = [2 if i % 2 else 2 + i % 8 for i in range(400)]
+    tokens = spark.createDataFrame(list(enumerate(ids)), "doc_id long, token_id int")
+    table = spark.createDataFrame([(i, [float(i), -0.5 * i]) for i in range(9)], "token_id int, vector array<double>")
+    for frequent_ids in (0, 4, 100):
+        got = {r["doc_id"]: (r["token_id"], r["vector"]) for r in EM.embed_tokens(tokens, table, frequent_ids).collect()}
+        assert got == {d: (i, [float(i), -0.5 * i]) for d, i in enumerate(ids) if i != 9}
+
+
+def test_abbreviations_are_learned_and_end_no_sentence(spark):
+    # made-up texts: "dr" and "mt" always have a full stop, other words only at the end of a sentence
+    texts = [(i, f"today we met dr. smith{i % 9} at mt.  hood today. the road was long! we saw dr. jones{i % 7}") for i in range(40)]
+    texts += [(40, None), (41, ""), (42, "a dr."), (None, "one. two"), (None, "three dr. four")]
+    docs = spark.createDataFrame(texts, "doc_id long, clean string")
+    learned = A.learn_abbreviations(A.dotted_word_counts(docs))
+    assert {r["word"] for r in learned.collect()} == {"dr", "mt"}
+    rows = A.split_known_sentences(docs, learned).collect()
+    got = {}
+    for r in sorted(rows, key=lambda r: r["sent_pos"]):
+        got.setdefault(r["doc_id"], []).append(r["sentence"])
+    assert got[10] == ["today we met dr. smith1 at mt.  hood today.", "the road was long!", "we saw dr. jones3"]
+    assert got[42] == ["a dr."] and sorted(got[None]) == ["one.", "three dr. four", "two"] and 40 not in got and 41 not in got
+    assert A.learn_abbreviations(A.dotted_word_counts(docs.limit(0))).count() == 0
