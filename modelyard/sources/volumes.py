@@ -9,10 +9,10 @@ never shuffled or held by the driver.
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,30 +65,19 @@ def read_volumes(
     schema = SLICE_SCHEMA.replace("smallint", "int").replace("float", "double") if wide else SLICE_SCHEMA
     wanted = None if slice_indexes is None else sorted(set(int(i) for i in slice_indexes))
 
-    def explode(batches):
-        for pdf in batches:
-            rows = []
-            for subject, name, content in zip(pdf["subject_id"], pdf["source_file"], pdf["content"]):
-                images, masks = decoder(bytes(content), image_key, mask_key)
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for subject, name, content in zip(*(c.to_pylist() for c in batch.columns)):
+                images, masks = decoder(content, image_key, mask_key)
                 if images.shape != masks.shape or images.ndim != 3:
                     raise ValueError(f"{name}: image {images.shape} and mask {masks.shape} differ or are not [H, W, n]")
                 h, w, n = images.shape
                 for k in range(n) if wanted is None else [k for k in wanted if k < n]:
-                    rows.append(
-                        (
-                            int(subject) * 100 + k,
-                            int(subject),
-                            name,
-                            k,
-                            h,
-                            w,
-                            images[:, :, k].astype(image_type).reshape(-1),
-                            masks[:, :, k].astype(mask_type).reshape(-1),
-                        )
-                    )
-            yield pd.DataFrame(
-                rows,
-                columns=["scan_id", "subject_id", "source_file", "slice_idx", "height", "width", "image", "fluid_mask"],
-            )
+                    values = (images[:, :, k].astype(image_type).reshape(-1), masks[:, :, k].astype(mask_type).reshape(-1))
+                    # through Arrow, since pandas would turn NaN into null
+                    row = [subject * 100 + k, subject, name, k, h, w, *values]
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
-    return files.mapInPandas(explode, schema)
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32(), *(pa.list_(pa.from_numpy_dtype(t)) for t in (image_type, mask_type))]
+    names = [field.split()[0] for field in schema.split(", ")]
+    return files.mapInArrow(explode, schema)

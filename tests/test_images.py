@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import struct
 import zlib
 
@@ -264,3 +265,74 @@ def test_read_image_tree_from_folders(spark, scratch_dir):
     assert {r["root"] for r in good.collect()} == {"strokes_train"}
     assert all(r["image"]["data"] == [200.0] * (28 * 28 * 3) for r in good.collect())
     assert [r["path"].endswith("notes.txt") for r in bad.collect()] == [True]
+
+
+def _resized(plane: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Bilinear resizing, one output pixel at a time."""
+    out = np.zeros((height, width))
+    for r in range(height):
+        for c in range(width):
+            y = min(max((r + 0.5) * plane.shape[0] / height - 0.5, 0), plane.shape[0] - 1)
+            x = min(max((c + 0.5) * plane.shape[1] / width - 0.5, 0), plane.shape[1] - 1)
+            y0, x0 = int(y), int(x)
+            y1, x1 = min(y0 + 1, plane.shape[0] - 1), min(x0 + 1, plane.shape[1] - 1)
+            top = plane[y0, x0] * (1 - x + x0) + plane[y0, x1] * (x - x0)
+            out[r, c] = top * (1 - y + y0) + (plane[y1, x0] * (1 - x + x0) + plane[y1, x1] * (x - x0)) * (y - y0)
+    return out
+
+
+@pytest.fixture
+def scan_file(spark, scratch_dir):
+    """Made-up scan slices with repeated exports; some lie in other files than their first copy."""
+    draw = np.random.default_rng(8)
+    rows = []
+    for subject in (1, 2):
+        for k in (9, 10, 15):
+            image, mask = draw.integers(0, 256, 48).tolist(), draw.choice([0.0, 0.0, 0.0, 1.0, -1.0, np.nan], 48).tolist()
+            rows.append((subject * 100 + k, subject, "f", k, 6, 8, image, mask))
+    schema = "scan_id long, subject_id long, source_file string, slice_idx int, height int, width int, image array<smallint>, fluid_mask array<float>"
+    path = os.path.join(scratch_dir, "scan_slices.parquet")
+    frame = spark.createDataFrame([*rows, rows[1], rows[1], rows[4]], schema).withColumn("exported_at", F.lit("2020-01-01").cast("timestamp"))
+    frame.repartition(3).write.mode("overwrite").parquet(path)
+    return path, rows
+
+
+def test_prepared_slices_match_plain_loops(spark, scan_file):
+    path, rows = scan_file
+    slices = S.read_scan_slices(spark, path, S.ANNOTATED_SLICES)
+    got = {(r["subject_id"], r["slice_idx"]): r for r in S.prepare_slices(slices, slices).collect()}
+    assert S.prepare_slices(slices, slices).count() == len(got) == 4
+    for _, subject, _, k, h, w, image, mask in rows:
+        if k != 9:
+            r = got[subject, k]
+            assert r["split"] == ("val" if subject == 2 else "train")
+            plane = np.array(image).reshape(h, w) / 255
+            assert np.allclose(np.reshape(r["image"]["data"], (284, 284)), _resized(plane, 284, 284))
+            fluid = (np.array(mask) != 0).astype(float).reshape(h, w)
+            assert np.array_equal(np.reshape(r["mask"]["data"], (196, 196)), _resized(fluid, 196, 196) >= 1 - 1e-9)
+
+
+def test_repeated_exports_go_without_a_shuffle_of_pixels(spark, scan_file, capsys):
+    path, rows = scan_file
+    slices = S.read_scan_slices(spark, path)
+    assert sorted(r["scan_id"] for r in slices.collect()) == [r[0] for r in rows]
+    slices.explain()
+    plan = capsys.readouterr().out
+    below_hash_exchanges = [part.split("FileScan")[1] for part in plan.split("Exchange hashpartitioning")[1:]]
+    assert below_hash_exchanges and not any("image" in scan.split("ReadSchema")[1].split("\n")[0] for scan in below_hash_exchanges)
+
+
+def test_smooth_shrinking_matches_plain_loops(spark):
+    draw = np.random.default_rng(2)
+    image, (height, width) = draw.integers(0, 256, (96, 20)).astype(float), (32, 32)
+    sigma = (96 / height - 1) / 2  # the width grows, so it isn't smoothed
+    weights = np.array([math.exp(-0.5 * (d / sigma) ** 2) for d in range(-20, 21)])
+    smooth = np.array([sum(w * image[min(max(y + d, 0), 95)] for w, d in zip(weights / weights.sum(), range(-20, 21))) for y in range(96)])
+    assert np.abs(IM.shrink_smoothly(image, height, width) - _resized(smooth, height, width)).max() < 0.05
+
+    slices = [(7, k, 96, 20, np.roll(image, k).reshape(-1).astype(int).tolist()) for k in range(10)]
+    frame = spark.createDataFrame(slices, "subject_id long, slice_idx int, height int, width int, image array<int>")
+    sheet = S.contact_sheets(frame).first()
+    assert sheet["n_slices"] == 10 and sheet["sheet"]["shape"] == [64, 256]
+    pixels = np.reshape(sheet["sheet"]["data"], (64, 256))
+    assert np.allclose(pixels[32:, 32:64], IM.shrink_smoothly(np.roll(image, 9), 32, 32)) and not pixels[32:, 64:].any()
