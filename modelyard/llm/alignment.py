@@ -73,7 +73,7 @@ class Links:
 class Aligner:
     """Aligned units and their totals, each kept under a number until ``make_room``."""
 
-    def __init__(self, byte_tokenizer: str, piece_model: bytes, limit: int = 250_000):
+    def __init__(self, byte_tokenizer: str, piece_model: bytes, limit: int = 100_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -335,7 +335,8 @@ def align_tokenizers(
     @F.pandas_udf("n_best long, count_sum long")
     def score(pairs: pd.Series, times: pd.Series) -> pd.DataFrame:
         starts = np.cumsum([0, *map(len, pairs)])
-        best, counts = links.value.scores(np.concatenate([*pairs, np.empty(0, np.int64)]))
+        # kept in the aligner's place, whose memory is free then
+        best, counts = worker_object(f"{key}-links", lambda: links.value).scores(np.concatenate([*pairs, np.empty(0, np.int64)]))
         weights = np.concatenate([*times, np.empty(0, np.int64)])
         sums = [np.diff(np.concatenate([[0], np.cumsum(s * weights)])[starts]) for s in (best, counts)]
         return pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
