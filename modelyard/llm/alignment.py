@@ -65,15 +65,16 @@ class Links:
         np.maximum.at(most, b, counts)
         return cls(pairs, counts, counts == most[b])
 
-    def scores(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def scores(self, pairs: np.ndarray, times: np.ndarray) -> tuple[int, int]:
+        """Of a text's links: how many are their B id's best, and the sum of their counts."""
         at = np.searchsorted(self.pairs, pairs)
-        return self.best[at].astype(np.int64), self.counts[at]
+        return int(times[self.best[at]].sum()), int((times * self.counts[at]).sum())
 
 
 class Aligner:
     """Aligned units and their totals, each kept under a number until ``make_room``."""
 
-    def __init__(self, byte_tokenizer: str, piece_model: bytes, limit: int = 100_000):
+    def __init__(self, byte_tokenizer: str, piece_model: bytes, limit: int = 60_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -307,7 +308,7 @@ def align_tokenizers(
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_object(key, lambda: Aligner(*shared.value))
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             at = 0
             for texts in by_bytes(batch.column("text").to_pylist(), 1 << 20):
                 aligner.make_room()
@@ -334,12 +335,9 @@ def align_tokenizers(
 
     @F.pandas_udf("n_best long, count_sum long")
     def score(pairs: pd.Series, times: pd.Series) -> pd.DataFrame:
-        starts = np.cumsum([0, *map(len, pairs)])
-        # kept in the aligner's place, whose memory is free then
-        best, counts = worker_object(f"{key}-links", lambda: links.value).scores(np.concatenate([*pairs, np.empty(0, np.int64)]))
-        weights = np.concatenate([*times, np.empty(0, np.int64)])
-        sums = [np.diff(np.concatenate([[0], np.cumsum(s * weights)])[starts]) for s in (best, counts)]
-        return pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
+        # kept in the aligner's place, whose memory is free then; row by row, so that nothing is copied
+        table = worker_object(f"{key}-links", lambda: links.value)
+        return pd.DataFrame([table.scores(*row) for row in zip(pairs, times)], columns=["n_best", "count_sum"], dtype=np.int64)
 
     nothing = F.array().cast("array<long>")
     scored = aligned.withColumn("has_tokens", has_tokens).withColumn("scores", score(*(F.when(F.col("has_tokens"), F.col(c)).otherwise(nothing) for c in ("pairs", "pair_links"))))
