@@ -149,45 +149,44 @@ def fit_episodic_projection(
     n_support: int,
     n_query: int,
     seed: int,
-    chunk_steps: int = 1000,
+    solvers: int = 8,
+    round_steps: int = 25,
 ) -> tuple[np.ndarray, pd.DataFrame]:
-    """SGD with momentum on one seeded episode per step; returns ``P`` and the step history.
-
-    Spark draws every step's episode in one job over the whole item table (class
-    ranks, seeded picks, joins to the vectors), packs each episode into one row
-    and writes them partitioned by chunk of ``chunk_steps`` steps.  The steps are
-    sequential, so each chunk runs as one task over its episodes, which hold at
-    most ``chunk_steps * n_way * (n_support + n_query)`` vectors whatever the
-    size of ``items``.  Between chunks only the ``[out_dim, dim]`` matrix and its
-    velocity pass through the driver, as in MLlib's iterative solvers.
+    """Parallel episodic SGD with momentum; returns ``P`` and the step history (means over the solvers).
+
+    Each of ``solvers`` groups fits on episodes of its own, one for each step. After every
+    ``round_steps`` steps their matrices and velocities are averaged, and all go on from there
+    (local SGD), so the fit spreads over executors and needs few jobs. One solver gives plain SGD.
+
+    Spark draws all episodes in one job over the whole item table (class ranks, seeded picks,
+    joins to the vectors), packs each into one row and writes them by round. A group holds at
+    most ``round_steps * n_way * (n_support + n_query)`` vectors, whatever the size of ``items``,
+    and only the solvers' ``[out_dim, dim]`` matrices pass through the driver.
     """
     spark = items.sparkSession
     ship_package(spark)
     dim = array_width(items, "vector")
-    members = E.sample_episodes(items, steps, n_way, n_support, n_query, seed)
+    members = E.sample_episodes(items, steps * solvers, n_way, n_support, n_query, seed)
     label_type = members.schema["label"].dataType.simpleString()
-    packed = members.groupBy(F.col("episode_id").alias("step")).agg(
+    packed = members.groupBy("episode_id").agg(
         F.collect_list(F.struct("role", F.col("label").cast(label_type).alias("label"), "vector")).alias("members")
     )
+    step = F.floor(F.col("episode_id") / solvers)
     path = work_path(spark, "episodes")
-    packed.withColumn("chunk", (F.col("step") / chunk_steps).cast("long")).write.partitionBy("chunk").parquet(path)
+    packed.select(
+        step.alias("step"), (F.col("episode_id") % solvers).alias("solver"), "members", F.floor(step / round_steps).alias("round")
+    ).write.partitionBy("round").parquet(path)
     episodes = spark.read.parquet(path)
     P, velocity = np.eye(out_dim, dim), np.zeros((out_dim, dim))
-    history: list[tuple[int, float, float]] = []
+    history = []
     schema = "step long, loss double, accuracy double, weights array<double>, velocity array<double>"
-    for chunk in range((steps + chunk_steps - 1) // chunk_steps):
-        result = (
-            episodes.where(F.col("chunk") == chunk)
-            .drop("chunk")
-            .groupBy(F.lit(chunk).alias("_chunk"))
-            .applyInPandas(_sgd_task(P, velocity, lr, momentum), schema)
-            .collect()
-        )
-        last = [r for r in result if r["step"] < 0][0]
-        P = np.asarray(last["weights"], dtype=np.float64).reshape(out_dim, dim)
-        velocity = np.asarray(last["velocity"], dtype=np.float64).reshape(out_dim, dim)
-        history.extend((r["step"], r["loss"], r["accuracy"]) for r in result if r["step"] >= 0)
-    return P, pd.DataFrame(sorted(history), columns=["step", "loss", "accuracy"])
+    for k in range(-(-steps // round_steps)):
+        own = episodes.where(F.col("round") == k).drop("round").repartition(solvers, "solver")
+        result = own.groupBy("solver").applyInPandas(_sgd_task(P, velocity, lr, momentum), schema).toPandas()
+        ends = result[result["step"] < 0]
+        P, velocity = (np.stack(ends[c]).mean(axis=0).reshape(out_dim, dim) for c in ("weights", "velocity"))
+        history.append(result[result["step"] >= 0].groupby("step")[["loss", "accuracy"]].mean().reset_index())
+    return P, pd.concat(history, ignore_index=True)
 
 
 def projection_weights(spark: SparkSession, P: np.ndarray, name: str = "projection.weight") -> DataFrame:

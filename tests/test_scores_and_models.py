@@ -118,9 +118,22 @@ def test_news_category_baseline_counts(spark, small_tables):
     assert all(math.isfinite(r["loss"]) and math.isfinite(r["baseline"]) for r in report.values())
 
 
-def test_episodic_fit_is_the_same_in_chunks(spark):
+def test_episodic_fit_of_one_solver_is_the_same_in_rounds(spark):
     items = _separable(spark, n=120, dim=4, classes=4).drop("split")
-    P1, h1 = M.fit_episodic_projection(items, 3, 12, 0.05, 0.9, 3, 2, 2, 7)
-    P2, h2 = M.fit_episodic_projection(items, 3, 12, 0.05, 0.9, 3, 2, 2, 7, chunk_steps=5)
+    P1, h1 = M.fit_episodic_projection(items, 3, 12, 0.05, 0.9, 3, 2, 2, 7, solvers=1)
+    P2, h2 = M.fit_episodic_projection(items, 3, 12, 0.05, 0.9, 3, 2, 2, 7, solvers=1, round_steps=5)
     assert np.allclose(P1, P2)
     assert h1["step"].tolist() == list(range(12)) and np.allclose(h1["loss"], h2["loss"])
+
+
+def test_parallel_solvers_learn_to_ignore_noise(spark):
+    # made-up items whose classes differ in the first two of six dimensions; the others are loud noise
+    draw = np.random.default_rng(5)
+    centres = np.array([[0, 0], [3, 0], [0, 3], [3, 3]])
+    rows = [(i, f"c{i % 4}", [*(centres[i % 4] + draw.normal(size=2) * 0.4), *(draw.normal(size=4) * 3)]) for i in range(480)]
+    items = spark.createDataFrame([(i, y, [float(x) for x in v]) for i, y, v in rows], "item_id long, label string, vector array<double>")
+    train, held = items.where("item_id % 5 != 0"), items.where("item_id % 5 = 0")
+    P, history = M.fit_episodic_projection(train, 6, 60, 0.01, 0.9, 4, 5, 5, 7, solvers=4, round_steps=20)
+    assert history["step"].tolist() == list(range(60)) and (history["loss"] >= 0).all()
+    before, after = (M.held_out_accuracy(held, p, 40, 4, 5, 5, 8) for p in (None, P))
+    assert after > before + 0.1 and after > 0.85
