@@ -322,6 +322,47 @@ def sample_examples(ids: DataFrame, n: int, seed: int, id_col: str = "scan_id")
     return draws.join(ranked, "_rank").select("draw", id_col)
 
 
+def threshold_counts_udf(thresholds: Sequence[float]):
+    """A vectorised UDF ``(scores, mask) -> array<long>``: fluid pixels of the mask, then marked and hit pixels by threshold.
+
+    ``scores`` are two row-major channels, the second fluid. A pixel is marked if its softmax
+    probability of fluid is at least the threshold, and hit if the mask has fluid there too.
+    """
+    steps = np.array(thresholds)
+
+    @F.pandas_udf("array<long>")
+    def count(scores: pd.Series, mask: pd.Series) -> pd.Series:
+        out = []
+        for values, fluid in zip(scores, mask):
+            other, own = np.asarray(values, np.float64).reshape(2, -1)
+            reached = np.searchsorted(steps, 1 / (1 + np.exp(np.clip(other - own, -700, 700))), side="right")
+            fluid = np.asarray(fluid) == 1
+            marked, hit = (np.bincount(r, minlength=len(steps) + 1)[::-1].cumsum()[::-1][1:] for r in (reached, reached[fluid]))
+            out.append(np.concatenate([[fluid.sum()], marked, hit]))
+        return pd.Series(out)
+
+    return count
+
+
+def threshold_curve(scored: DataFrame, percents: Sequence[int] = tuple(range(5, 100, 5)), by: str = "split") -> DataFrame:
+    """Precision, recall and dice of the fluid masks per ``by`` value and decision threshold.
+
+    ``scored`` has ``scores`` and ``mask`` tensors of the same height and width. Each slice is
+    counted once for all thresholds, and only its counts are summed over the table.
+    """
+    ship_package(scored.sparkSession)
+    n = len(percents)
+    counts = threshold_counts_udf([p / 100 for p in percents])(F.col("scores.data"), F.col("mask.data"))
+    rows = [F.struct(F.lit(p).alias("threshold_pct"), F.col("c")[0].alias("n_fluid"), F.col("c")[k + 1].alias("n_marked"), F.col("c")[k + 1 + n].alias("n_hit")) for k, p in enumerate(percents)]
+    each = scored.select(by, counts.alias("c")).select(by, F.inline(F.array(*rows)))
+    total = each.groupBy(by, "threshold_pct").agg(*(F.sum(c).alias(c) for c in ("n_fluid", "n_marked", "n_hit")))
+    return total.withColumns({
+        "precision": F.try_divide("n_hit", "n_marked"),
+        "recall": F.try_divide("n_hit", "n_fluid"),
+        "dice": F.try_divide(2 * F.col("n_hit"), F.col("n_fluid") + F.col("n_marked")),
+    })
+
+
 def neighbourhood_mean_expr(values: Column | str, height: Column | str, width: Column | str) -> Column:
     """Mean of each pixel's 3x3 neighbourhood in a row-major plane, edges clamped.
 

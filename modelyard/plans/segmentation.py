@@ -118,6 +118,11 @@ def segmentation_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fluid_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split, how precision and recall of the stored scan network's fluid change with the decision threshold."""
+    return S.threshold_curve(segmentation_scores(spark, tables_dir, stored_network(spark, tables_dir, "scan"), ("split", "mask")))
+
+
 def scan_contact_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One overview picture of every scan volume, for checking volumes by eye."""
     return S.contact_sheets(scan_slices(spark, tables_dir).select("subject_id", "slice_idx", "height", "width", "image"))

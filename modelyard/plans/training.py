@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.common import table_path, work_path
 from modelyard.operators import history as H
 from modelyard.sources.history_store import TRAINING_LOG_SCHEMA, HistoryStore
+from modelyard.streaming.best_epochs import best_epochs, follow_best_epochs
 from modelyard.streaming.ingest import follow_training_log, read_training_log_stream
 
 
@@ -31,6 +32,14 @@ def best_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.best_checkpoint(H.build_history(training_log(spark, tables_dir)))
 
 
+def best_checkpoint_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's best checkpoint, kept as stream state while the log arrives; the result once all of it has."""
+    out = work_path(spark, "best_epochs")
+    stream = read_training_log_stream(spark, tables_dir, "training_log.parquet")
+    follow_best_epochs(stream, f"{out}/runs", f"{out}/checkpoint").awaitTermination()
+    return best_epochs(spark, f"{out}/runs")
+
+
 def epoch_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segmentation runs, every second epoch."""
     return H.epoch_loss_report(H.resolve_attempts(training_log(spark, tables_dir)), every=2)

@@ -336,3 +336,16 @@ def test_smooth_shrinking_matches_plain_loops(spark):
     assert sheet["n_slices"] == 10 and sheet["sheet"]["shape"] == [64, 256]
     pixels = np.reshape(sheet["sheet"]["data"], (64, 256))
     assert np.allclose(pixels[32:, 32:64], IM.shrink_smoothly(np.roll(image, 9), 32, 32)) and not pixels[32:, 64:].any()
+
+
+def test_threshold_curve_counts_pixels(spark):
+    # made-up scores of 2x2 pixels: fluid probabilities 0.5, 0.9, 0.1 and 0.7
+    margin = [math.log(p / (1 - p)) for p in (0.5001, 0.9, 0.1, 0.7)]
+    rows = [("val", ([2, 2, 2], [0.0] * 4 + margin), ([1, 2, 2], [1.0, 1.0, 1.0, 0.0])), ("train", ([2, 2, 2], [0.0] * 8), ([1, 2, 2], [0.0] * 4))]
+    tensor_type = "struct<shape:array<int>,data:array<double>>"
+    frame = spark.createDataFrame(rows, f"split string, scores {tensor_type}, mask {tensor_type}")
+    got = {(r["split"], r["threshold_pct"]): tuple(r)[2:] for r in S.threshold_curve(frame, (5, 50, 80)).collect()}
+    assert got["val", 5] == (3, 4, 3, 0.75, 1.0, 6 / 7)
+    assert got["val", 50] == (3, 3, 2, 2 / 3, 2 / 3, 2 / 3)
+    assert got["val", 80] == (3, 1, 1, 1.0, 1 / 3, 0.5)
+    assert got["train", 80] == (0, 0, 0, None, None, None) and got["train", 5] == (0, 4, 0, 0.0, None, 0.0)

@@ -7,9 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from modelyard.operators.history import HISTORY_COLUMNS, build_history
+from modelyard.operators.history import HISTORY_COLUMNS, best_checkpoint, build_history
 from modelyard.sources.history_store import TRAINING_LOG_SCHEMA, HistoryStore
 from modelyard.sources.news import NEWS_SCHEMA, compose_corpus
+from modelyard.streaming.best_epochs import best_epochs, follow_best_epochs
 from modelyard.streaming.ingest import follow_training_log, ingest_news_stream, read_news_stream, read_training_log_stream
 
 T0 = dt.datetime(2020, 1, 1)
@@ -57,3 +58,24 @@ def test_followed_training_log_equals_a_rebuild(spark, scratch_dir):
     got = sorted(map(repr, store.history().select(*HISTORY_COLUMNS).collect()))
     want = sorted(map(repr, build_history(events).select(*HISTORY_COLUMNS).collect()))
     assert got == want
+
+
+def test_best_epochs_survive_restarts_and_later_attempts(spark, scratch_dir):
+    # Made-up training log: run 1 starts again with a worse second epoch, run 2 logs only NaN, and events arrive twice.
+    nan = float("nan")
+    val = [(1, 1, 0, 0.9), (1, 1, 1, 0.2), (1, 1, 2, 0.5), (2, 1, 0, nan), (3, 1, 4, 0.3), (3, 1, 2, 0.3), (1, 2, 1, 0.7), (4, 1, 0, 1.5)]
+    rows = [(e, run, "text", attempt, epoch, None, "val", loss, 0.5, T0) for e, (run, attempt, epoch, loss) in enumerate(val)]
+    rows += [(50, 5, "text", 1, 0, 3, "train", 0.1, 0.5, T0)]
+    incoming, out, checkpoint = (os.path.join(scratch_dir, name) for name in ("best_log", "best_out", "best_checkpoint"))
+
+    def arrive(number: int, some: list) -> None:
+        spark.createDataFrame(some, TRAINING_LOG_SCHEMA).write.parquet(os.path.join(incoming, f"part={number}"))
+        follow_best_epochs(read_training_log_stream(spark, incoming), out, checkpoint).awaitTermination()
+
+    arrive(1, rows[:6])
+    assert {r["run_id"]: r["best_epoch"] for r in best_epochs(spark, out).collect()} == {1: 1, 2: None, 3: 2}
+    arrive(2, rows[4:])
+    got = {tuple(r) for r in best_epochs(spark, out).collect()}
+    assert got == {tuple(r) for r in best_checkpoint(build_history(spark.createDataFrame(rows, TRAINING_LOG_SCHEMA))).collect()}
+    # the second start wrote only the runs whose events were new
+    assert {r["run_id"] for r in spark.read.parquet(f"{out}/batch=1").collect()} == {1, 3, 4, 5}
