@@ -8,14 +8,17 @@ and a restarted run's later attempt replaces its earlier losses.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from modelyard.common import ship_package
+# the process that starts a stateful operator doesn't see shipped packages
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,7 +57,6 @@ def follow_best_epochs(stream: DataFrame, out: str, checkpoint: str) -> Streamin
     after a failure writes the same folder again. :func:`best_epochs` reads the result.
     """
     spark = stream.sparkSession
-    ship_package(spark)
     events = stream.select("run_id", "event_id", "epoch", "attempt", "split", "loss")
     best = events.groupBy("run_id").transformWithStateInPandas(BestEpoch(), BEST, "Update", "None")
     writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
