@@ -22,6 +22,14 @@ def stage_table(df: DataFrame, name: str, compression: str = "snappy") -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def by_bytes(texts: Iterable[bytes], limit: int = 4 << 20) -> Iterator[list[bytes]]:
     """Consecutive texts in lists of about ``limit`` bytes; a longer text stands alone."""
     held, size = [], 0

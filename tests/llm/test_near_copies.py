@@ -81,6 +81,8 @@ def test_repeated_lines(spark, odd_docs, no_docs):
         5: (None, 0, 0),
         6: ("", 1, 1),
     }
+    named = docs.withColumns({"_id": F.lit("kept"), "_gone": F.lit(1)})
+    assert {tuple(r) for r in drop_repeated_lines(named).select("_id", "_gone").collect()} == {("kept", 1)}
     assert drop_repeated_lines(odd_docs).count() == odd_docs.count()
     assert drop_repeated_lines(no_docs).count() == 0
 
@@ -122,7 +124,9 @@ def test_longer_lines_may_have_more_edits(spark):
 
     want = {i for i, line in enumerate(lines) if any(near(line, earlier) for earlier in lines[:i])}
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
-    assert {r["doc_id"] for r in drop_repeated_lines(docs).where("n_removed = 1").collect()} == want
+    assert {r["doc_id"] for r in drop_repeated_lines(docs, exact=True).where("n_removed = 1").collect()} == want
+    found = {r["doc_id"] for r in drop_repeated_lines(docs).where("n_removed = 1").collect()}
+    assert found <= want and len(found) >= 0.9 * len(want)
 
 
 def test_fingerprints_see_edits_and_order(spark):
