@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.common import broadcast_if_small, read_table
-from modelyard.llm.staging import stage_table
+from modelyard.llm.staging import stage_table, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Each of the histogram's levels splits a bucket into 2^DIGIT_BITS; together they tell 2^48 hashes apart.
@@ -131,10 +131,11 @@ def take_mix(
     """
     place = hash_place(seed, F.col("doc_id"))
     sized = stage_table(docs.select(F.col("source").cast("string"), word_count(F.col("text")).alias("size"), place.alias("_hash")), "sizes")
-    plan = mix_plan(sized, weights, cycle, share, most).select("_source", "_whole", "_below")
-    copies = (F.col("_whole") + (place < F.col("_below")).cast("long")).cast("int")
-    joined = docs.join(broadcast_if_small(plan, 10_000), F.col("source").cast("string").eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*(docs[c] for c in docs.columns))
+    source, whole, below, copy = (unused_name(docs, name) for name in ("_source", "_whole", "_below", "_copy"))
+    plan = mix_plan(sized, weights, cycle, share, most).select(F.col("_source").alias(source), F.col("_whole").alias(whole), F.col("_below").alias(below))
+    copies = (F.col(whole) + (place < F.col(below)).cast("long")).cast("int")
+    joined = docs.join(broadcast_if_small(plan, 10_000), F.col("source").cast("string").eqNullSafe(F.col(source)))
+    return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
