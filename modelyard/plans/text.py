@@ -274,6 +274,14 @@ def word_vector_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- scoring with the stored document classifier ------------------------------------------
 
 
+def document_network(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, list[float]], list[str]]:
+    """The stored attention classifier: its layers, its two word vectors of its own by name, and its classes."""
+    network = stored_network(spark, tables_dir, "document")
+    classes = list(network.where("name = 'preds.kernel'").first()["classes"])
+    own = {r["name"]: r["data"] for r in network.where(F.col("name").startswith("embedding.")).collect()}
+    return network.where(~F.col("name").startswith("embedding.")), own, classes
+
+
 def document_scores(spark: SparkSession, tables_dir: str, gate: str = "sigmoid") -> tuple[DataFrame, list[str]]:
     """Score the documents of :func:`text_dataset_build` with the stored attention classifier; also its classes.
 
@@ -285,13 +293,10 @@ def document_scores(spark: SparkSession, tables_dir: str, gate: str = "sigmoid")
     from modelyard.models.scoring import score_documents
 
     out, written = _dataset_tables(spark, tables_dir)
-    network = stored_network(spark, tables_dir, "document")
-    classes = list(network.where("name = 'preds.kernel'").first()["classes"])
-    own = {r["name"]: r["data"] for r in network.where(F.col("name").startswith("embedding.")).collect()}
+    layers, own, classes = document_network(spark, tables_dir)
     table = EM.supplied_embedding_table(
         spark.read.parquet(f"{out}/vocabulary"), _vectors(spark, tables_dir), own["embedding.padding"], own["embedding.absent"]
     )
-    layers = network.where(~F.col("name").startswith("embedding."))
     return score_documents(written, layers, table, classes, "lstm", gate, keys=("doc_id", "label", "split"), masked=False), classes
 
 
@@ -314,6 +319,22 @@ def document_classifier_evaluation(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def news_arrival_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the category of every news record as it arrives, with the stored classifier; return the table once caught up."""
+    from modelyard.streaming.classify import classify_news_stream
+    from modelyard.streaming.ingest import read_news_stream
+
+    out = work_path(spark, "news_categories")
+    layers, own, classes = document_network(spark, tables_dir)
+    stream = read_news_stream(spark, tables_dir, "news_records.parquet")
+    query = classify_news_stream(
+        stream, layers, _vectors(spark, tables_dir), own["embedding.padding"], own["embedding.absent"], classes,
+        f"{out}/categories", f"{out}/checkpoint", MAX_SENTENCES, MAX_WORDS,
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/categories")
+
+
 def news_category_baseline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A softmax layer on mean pretrained word vectors: how separable are the news categories?
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from modelyard.models.attention_network import document_forward, document_model_shapes
+from modelyard.models.checkpoint import numpy_to_weights
 from modelyard.operators.history import HISTORY_COLUMNS, best_checkpoint, build_history
 from modelyard.sources.history_store import TRAINING_LOG_SCHEMA, HistoryStore
 from modelyard.sources.news import NEWS_SCHEMA, compose_corpus
 from modelyard.streaming.best_epochs import best_epochs, follow_best_epochs
+from modelyard.streaming.classify import classify_news_stream
 from modelyard.streaming.ingest import follow_training_log, ingest_news_stream, read_news_stream, read_training_log_stream
 
 T0 = dt.datetime(2020, 1, 1)
@@ -41,6 +45,35 @@ def test_news_ingest_survives_restarts(spark, scratch_dir):
     assert got == want
 
 
+def test_arriving_news_are_classified_once(spark, scratch_dir):
+    # Made-up records, word vectors and network weights for the test.
+    texts = {0: ("Red fox", "A fox ran. It hid!"), 1: ("Red fox", "A fox ran. It hid!"), 2: (None, None), 3: ("blue", "unseen words only")}
+    records = spark.createDataFrame([(i, None, a, "SPORTS", b, None, T0, T0) for i, (a, b) in texts.items()], NEWS_SCHEMA)
+    draw = np.random.default_rng(5)
+    params = {name: draw.normal(size=shape) for name, shape in document_model_shapes(3, 2, 2, 3)}
+    known = {w: draw.normal(size=3).tolist() for w in ("red", "fox", "ran", "blue")}
+    vectors = spark.createDataFrame(list(known.items()), "word string, vector array<double>")
+    padding, absent, classes = [0.0, 0.1, 0.2], [1.0, 1.0, 1.0], ["b", "c", "a"]
+    incoming, out, checkpoint = (os.path.join(scratch_dir, f"classified_{name}") for name in ("incoming", "out", "checkpoint"))
+
+    def catch_up():
+        stream = read_news_stream(spark, incoming)
+        classify_news_stream(stream, numpy_to_weights(spark, params), vectors, padding, absent, classes, out, checkpoint, 2, 4).awaitTermination()
+        return {r["doc_id"]: (r["predicted"], r["probability"]) for r in spark.read.parquet(out).collect()}, spark.read.parquet(out).count()
+
+    records.where("record_id < 2").write.parquet(os.path.join(incoming, "part=1"))
+    assert catch_up()[1] == 2
+    records.where("record_id >= 2").write.parquet(os.path.join(incoming, "part=2"))
+    got, n = catch_up()
+    assert n == 4 and got[0] == got[1]
+    matrix = np.array([padding, absent, *known.values()])
+    # "red fox." and "a fox ran." are the first sentences of record 0, "blue." and "unseen words only" those of record 3
+    grids = {0: [[2, 3, 0, 0], [1, 3, 4, 0]], 3: [[5, 0, 0, 0], [1, 1, 1, 0]]}
+    for i, grid in grids.items():
+        probs = document_forward(params, matrix, np.array([grid]), masked=False)[0][0]
+        assert got[i][0] == classes[int(probs.argmax())] and abs(got[i][1] - probs.max()) < 1e-3
+
+
 def test_followed_training_log_equals_a_rebuild(spark, scratch_dir):
     # Made-up training log of two runs, delivered in two files with one event repeated.
     rows = [
