@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.common import table_path, work_path
+from modelyard.common import table_path, table_pattern, work_path
 from modelyard.operators import history as H
 from modelyard.sources.history_store import TRAINING_LOG_SCHEMA, HistoryStore
 from modelyard.streaming.best_epochs import best_epochs, follow_best_epochs
@@ -35,7 +35,7 @@ def best_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_checkpoint_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's best checkpoint, kept as stream state while the log arrives; the result once all of it has."""
     out = work_path(spark, "best_epochs")
-    stream = read_training_log_stream(spark, tables_dir, "training_log.parquet")
+    stream = read_training_log_stream(spark, table_pattern(tables_dir, "training_log"))
     follow_best_epochs(stream, f"{out}/runs", f"{out}/checkpoint").awaitTermination()
     return best_epochs(spark, f"{out}/runs")
 
@@ -49,7 +49,7 @@ def training_log_stream_monitor(spark: SparkSession, tables_dir: str) -> DataFra
     """Follow the training log as a stream into a history store; report each run's state."""
     out = work_path(spark, "training_monitor")
     store = HistoryStore(spark, f"{out}/store")
-    stream = read_training_log_stream(spark, tables_dir, "training_log.parquet")
+    stream = read_training_log_stream(spark, table_pattern(tables_dir, "training_log"))
     follow_training_log(stream, store, f"{out}/checkpoint").awaitTermination()
     return store.run_monitor().select(
         "run_id", "task", "attempt", "last_epoch", "best_val_loss", "best_epoch", "n_events"

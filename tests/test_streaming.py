@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import shutil
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.models.attention_network import document_forward, document_model_shapes
 from modelyard.models.checkpoint import numpy_to_weights
 from modelyard.operators.history import HISTORY_COLUMNS, best_checkpoint, build_history
+from modelyard.plans import text, training
 from modelyard.sources.history_store import TRAINING_LOG_SCHEMA, HistoryStore
 from modelyard.sources.news import NEWS_SCHEMA, compose_corpus
 from modelyard.streaming.best_epochs import best_epochs, follow_best_epochs
@@ -112,3 +115,25 @@ def test_best_epochs_survive_restarts_and_later_attempts(spark, scratch_dir):
     assert got == {tuple(r) for r in best_checkpoint(build_history(spark.createDataFrame(rows, TRAINING_LOG_SCHEMA))).collect()}
     # the second start wrote only the runs whose events were new
     assert {r["run_id"] for r in spark.read.parquet(f"{out}/batch=1").collect()} == {1, 3, 4, 5}
+
+
+def file_and_folder(table, scratch_dir: str, name: str) -> list[str]:
+    """Two folders of tables: in one ``table`` is a folder of files, in the other a single file."""
+    folder, file = (os.path.join(scratch_dir, kind) for kind in ("as_folder", "as_file"))
+    table.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    table.coalesce(1).write.parquet(os.path.join(scratch_dir, "one"))
+    os.makedirs(file)
+    shutil.copy(glob.glob(os.path.join(scratch_dir, "one", "*.parquet"))[0], os.path.join(file, f"{name}.parquet"))
+    return [folder, file]
+
+
+def _log(spark):
+    # Made-up validation events of three runs.
+    rows = [(e, e % 3, "text", 1, e // 3, None, "val", float((e * 7) % 5), 0.5, T0) for e in range(12)]
+    return spark.createDataFrame(rows, TRAINING_LOG_SCHEMA)
+
+
+def test_best_checkpoints_of_a_log_in_one_or_many_files(spark, scratch_dir):
+    want = {tuple(r) for r in best_checkpoint(build_history(_log(spark))).collect()}
+    for tables in file_and_folder(_log(spark), scratch_dir, "training_log"):
+        assert {tuple(r) for r in training.best_checkpoint_stream(spark, tables).collect()} == want
