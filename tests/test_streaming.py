@@ -137,3 +137,8 @@ def test_best_checkpoints_of_a_log_in_one_or_many_files(spark, scratch_dir):
     want = {tuple(r) for r in best_checkpoint(build_history(_log(spark))).collect()}
     for tables in file_and_folder(_log(spark), scratch_dir, "training_log"):
         assert {tuple(r) for r in training.best_checkpoint_stream(spark, tables).collect()} == want
+
+
+def test_runs_are_monitored_in_one_or_many_files(spark, scratch_dir):
+    for tables in file_and_folder(_log(spark), scratch_dir, "training_log"):
+        assert {(r["run_id"], r["n_events"]) for r in training.training_log_stream_monitor(spark, tables).collect()} == {(0, 4), (1, 4), (2, 4)}
