@@ -142,3 +142,9 @@ def test_best_checkpoints_of_a_log_in_one_or_many_files(spark, scratch_dir):
 def test_runs_are_monitored_in_one_or_many_files(spark, scratch_dir):
     for tables in file_and_folder(_log(spark), scratch_dir, "training_log"):
         assert {(r["run_id"], r["n_events"]) for r in training.training_log_stream_monitor(spark, tables).collect()} == {(0, 4), (1, 4), (2, 4)}
+
+
+def test_news_arrive_in_one_or_many_files(spark, scratch_dir):
+    want = {tuple(r) for r in compose_corpus(_news(spark, range(9))).collect()}
+    for tables in file_and_folder(_news(spark, range(9)), scratch_dir, "news_records"):
+        assert {tuple(r) for r in text.news_stream_ingest(spark, tables).collect()} == want
