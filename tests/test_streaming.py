@@ -148,3 +148,10 @@ def test_news_arrive_in_one_or_many_files(spark, scratch_dir):
     want = {tuple(r) for r in compose_corpus(_news(spark, range(9))).collect()}
     for tables in file_and_folder(_news(spark, range(9)), scratch_dir, "news_records"):
         assert {tuple(r) for r in text.news_stream_ingest(spark, tables).collect()} == want
+
+
+def test_news_in_one_or_many_files_are_classified(spark, small_tables, scratch_dir):
+    for tables in file_and_folder(_news(spark, range(9)), scratch_dir, "news_records"):
+        for name in ("model_tensors", "word_vector_lines"):
+            shutil.copy(os.path.join(small_tables, f"{name}.parquet"), tables)
+        assert {r["doc_id"] for r in text.news_arrival_classification(spark, tables).where("predicted is not null").collect()} == set(range(9))
