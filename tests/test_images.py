@@ -8,6 +8,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -349,3 +350,19 @@ def test_threshold_curve_counts_pixels(spark):
     assert got["val", 50] == (3, 3, 2, 2 / 3, 2 / 3, 2 / 3)
     assert got["val", 80] == (3, 1, 1, 1.0, 1 / 3, 0.5)
     assert got["train", 80] == (0, 0, 0, None, None, None) and got["train", 5] == (0, 4, 0, 0.0, None, 0.0)
+
+
+def test_slices_are_resized_a_few_at_a_time():
+    rows = 60
+    batch = pd.Series([np.arange(12.0)] * rows), pd.Series([3] * rows), pd.Series([4] * rows)
+    sizes = [len(part) for part in S.resize_udf(284, 284).func(iter([batch]))]
+    assert sum(sizes) == rows and max(sizes) * 284 * 284 <= 1_000_000
+
+
+def test_images_are_decoded_and_rotated_a_few_at_a_time():
+    files = pd.DataFrame({"image_id": range(900), "content": [_png(np.zeros((5, 5), np.uint8))] * 900})
+    decoded = list(G.decoded_batches(iter([files]), 28))
+    assert sum(map(len, decoded)) == 900 and max(map(len, decoded)) * 28 * 28 * 3 <= 1_000_000
+    images = pd.DataFrame(decoded[0]["image"].tolist())
+    turned = list(OI._rotate_hwc.func(iter([(images, pd.Series([90] * len(images)))])))
+    assert sum(map(len, turned)) == len(images) and len(turned) > 1
