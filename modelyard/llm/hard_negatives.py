@@ -130,8 +130,9 @@ def best_matches(anchors: DataFrame, trees: DataFrame, shards: int, same_label:
     """
     blocks = max(1, math.ceil(anchors.count() / anchor_rows))
     block = F.pmod(F.xxhash64(F.lit("block"), "id"), F.lit(blocks))
+    # Spark takes the blocks for as small as they are before each is repeated for all trees, and would broadcast them
     packed = anchors.groupBy("width", block.alias("block")).agg(F.collect_list(F.struct("id", "label", "vector", "windows")).alias("anchors"))
-    pairs = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(trees, ["width", "shard"])
+    pairs = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(trees.hint("merge"), ["width", "shard"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +161,7 @@ def mine_hard_negatives(
     percent: tuple[int, int] = (30, 90),
     scale: int = 256,
     tree_rows: int = 8_192,
-    anchor_rows: int = 256,
+    anchor_rows: int = 2_048,
     id_col: str = "vec_id",
     label_col: str = "label",
     vector_col: str = "embedding",

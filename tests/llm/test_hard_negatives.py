@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from modelyard.llm.hard_negatives import cover, mine_hard_negatives
+from modelyard.llm.hard_negatives import TREE, best_matches, build_tree, cover, mine_hard_negatives
 
 
 def brute_force(rows, positives=5, negatives=10):
@@ -50,3 +50,11 @@ def test_cover_radii_hold_and_children_share_out_their_parent():
         if n["children"]:
             children = nodes[n["child"] : n["child"] + n["children"]]
             assert children["start"].tolist() == [n["start"], *children["end"][:-1]] and children["end"][-1] == n["end"]
+
+
+def test_anchors_of_all_trees_are_not_broadcast(spark, capsys):
+    rows = spark.range(40).selectExpr("id", "id % 2 as label", "array(id, 1L) as vector", "2 as width", "cast(id % 4 as int) as shard")
+    trees = rows.groupBy("width", "shard").applyInArrow(build_tree, TREE)
+    window = F.array(F.expr("named_struct('positive_id', 0L, 'low', -100L, 'high', 10000L)"))
+    best_matches(rows.drop("shard").withColumn("windows", window), trees, 4, True, 3, 10).explain()
+    assert "Broadcast" not in capsys.readouterr().out
