@@ -124,8 +124,8 @@ def test_longer_lines_may_have_more_edits(spark):
 
     want = {i for i, line in enumerate(lines) if any(near(line, earlier) for earlier in lines[:i])}
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
-    assert {r["doc_id"] for r in drop_repeated_lines(docs, exact=True).where("n_removed = 1").collect()} == want
-    found = {r["doc_id"] for r in drop_repeated_lines(docs).where("n_removed = 1").collect()}
+    assert {r["doc_id"] for r in drop_repeated_lines(docs).where("n_removed = 1").collect()} == want
+    found = {r["doc_id"] for r in drop_repeated_lines(docs, exact=False).where("n_removed = 1").collect()}
     assert found <= want and len(found) >= 0.9 * len(want)
 
 
