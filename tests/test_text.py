@@ -223,6 +223,13 @@ def test_token_vectors_come_from_both_parts_of_the_table(spark):
         assert got == {d: (i, [float(i), -0.5 * i]) for d, i in enumerate(ids) if i != 9}
 
 
+def test_equal_token_vectors_follow_each_other(spark):
+    tokens = spark.createDataFrame([(i, i * 7 % 5) for i in range(100)], "doc_id long, token_id int").coalesce(1)
+    table = spark.createDataFrame([(i, [float(i)]) for i in range(5)], "token_id int, vector array<double>")
+    got = [r["token_id"] for r in EM.embed_tokens(tokens, table).collect()]
+    assert got == [i for i in range(5) for _ in range(20)]
+
+
 def test_abbreviations_are_learned_and_end_no_sentence(spark):
     # made-up texts: "dr" and "mt" always have a full stop, other words only at the end of a sentence
     texts = [(i, f"today we met dr. smith{i % 9} at mt.  hood today. the road was long! we saw dr. jones{i % 7}") for i in range(40)]
