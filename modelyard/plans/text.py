@@ -30,6 +30,8 @@ MAX_WORDS = 150
 VAL_FRACTION = 0.2
 VECTOR_DIM = 100
 BATCH_SIZE = 16
+#: A task puts at most about so many documents together, so its memory doesn't grow with the corpus.
+DOCS_PER_TASK = 100_000
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,9 +48,13 @@ def by_document(docs: DataFrame) -> DataFrame:
     """``docs`` hash-partitioned by ``doc_id``, for jobs that put documents together again.
 
     On the narrow text this is one cheap shuffle, and every later per-document step
-    (window, grouping, grid assembly) runs without another.
+    (window, grouping, grid assembly) runs without another. A large corpus gets more
+    partitions than the session's number, one for each ``DOCS_PER_TASK`` documents.
     """
-    return docs.repartition("doc_id")
+    tasks = -(-docs.count() // DOCS_PER_TASK)
+    if tasks <= int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return docs.repartition("doc_id")
+    return docs.repartition(tasks, "doc_id")
 
 
 def tokens_of(docs: DataFrame) -> DataFrame:

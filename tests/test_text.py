@@ -11,6 +11,7 @@ from modelyard.operators import corpus as C
 from modelyard.operators import embeddings as EM
 from modelyard.operators import splits as SP
 from modelyard.operators import vocabulary as V
+from modelyard.plans import text as plans
 from modelyard.plans.text import build_text_dataset, tokens_of
 from modelyard.sources import news as N
 from modelyard.sources import vectors as WV
@@ -223,6 +224,14 @@ def test_token_vectors_come_from_both_parts_of_the_table(spark):
         assert got == {d: (i, [float(i), -0.5 * i]) for d, i in enumerate(ids) if i != 9}
 
 
+def test_a_task_holds_a_bounded_number_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(plans, "DOCS_PER_TASK", 100)
+    docs = spark.range(1_000).toDF("doc_id")
+    sizes = plans.by_document(docs).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 150 and sum(r["count"] for r in sizes) == 1_000
+    assert plans.by_document(docs.limit(0)).count() == 0
+
+
 def test_equal_token_vectors_follow_each_other(spark):
     tokens = spark.createDataFrame([(i, i * 7 % 5) for i in range(100)], "doc_id long, token_id int").coalesce(1)
     table = spark.createDataFrame([(i, [float(i)]) for i in range(5)], "token_id int, vector array<double>")
