@@ -232,6 +232,17 @@ def test_a_task_holds_a_bounded_number_of_documents(spark, monkeypatch):
     assert plans.by_document(docs.limit(0)).count() == 0
 
 
+def test_the_training_set_is_the_same_in_any_number_of_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"big cats run. w{i % 7} nap!", "AB"[i % 2]) for i in range(30)], "doc_id long, text string, label string")
+
+    def built():
+        return sorted(build_text_dataset(docs, max_sentences=2, max_words=3)[0].collect())
+
+    few = built()
+    monkeypatch.setattr(plans, "DOCS_PER_TASK", 3)
+    assert len(few) == 30 and built() == few
+
+
 def test_equal_token_vectors_follow_each_other(spark):
     tokens = spark.createDataFrame([(i, i * 7 % 5) for i in range(100)], "doc_id long, token_id int").coalesce(1)
     table = spark.createDataFrame([(i, [float(i)]) for i in range(5)], "token_id int, vector array<double>")
