@@ -16,7 +16,7 @@ from modelyard.operators import slices as S
 from modelyard.sources import glyphs as G
 from modelyard.sources import news as N
 from modelyard.sources import vectors as WV
-from modelyard.sources.mixed_images import read_mixed_images
+from modelyard.sources.mixed_images import folder_parts, read_mixed_images
 from modelyard.sources.volumes import read_volumes
 
 
@@ -105,6 +105,21 @@ def test_mixed_image_formats_give_the_same_image(spark, scratch_dir):
     assert [(os.path.basename(r["path"]), r["reason"]) for r in refused.collect()] == [("notes.txt", "not a PNG file")]
 
 
+def test_a_large_image_folder_is_read_in_parts(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "many")
+    names = ["notes.txt", "A/x/1.txt", "A/x/2.txt", "A/[y]/1.txt", "A/[y]/2.txt", "A/[y]/3.txt", "B/{a,b}/1.txt", "B/{a,b}/2.txt"]
+    for name in [*names, "_old/1.txt", "A/.kept/1.txt"]:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write("not an image")
+    sizes = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(part).count() for part in folder_parts(spark, root, 2)]
+    assert sum(sizes) == len(names) and max(sizes) == 2
+    assert list(folder_parts(spark, root, 100)) == [[f"file:{root}"]]
+    images, refused = read_mixed_images(spark, root, files_per_part=2)
+    assert images.count() == 0
+    assert sorted(r["path"].removeprefix(f"file:{root}/") for r in refused.collect()) == sorted(names)
+
+
 def test_read_word_vectors_file(spark, scratch_dir):
     path = os.path.join(scratch_dir, "vectors.txt")
     with open(path, "w") as fh:
