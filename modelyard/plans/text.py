@@ -31,7 +31,7 @@ VAL_FRACTION = 0.2
 VECTOR_DIM = 100
 BATCH_SIZE = 16
 #: A task puts at most about so many documents together, so its memory doesn't grow with the corpus.
-DOCS_PER_TASK = 100_000
+DOCS_PER_TASK = 25_000
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -224,6 +224,11 @@ def test_token_vectors_come_from_both_parts_of_the_table(spark):
         assert got == {d: (i, [float(i), -0.5 * i]) for d, i in enumerate(ids) if i != 9}
 
 
+def test_a_task_puts_few_documents_together(spark):
+    docs = plans.by_document(spark.range(240_000).withColumnRenamed("id", "doc_id"))
+    assert max(r["count"] for r in docs.groupBy(F.spark_partition_id()).count().collect()) < 30_000
+
+
 def test_a_task_holds_a_bounded_number_of_documents(spark, monkeypatch):
     monkeypatch.setattr(plans, "DOCS_PER_TASK", 100)
     docs = spark.range(1_000).toDF("doc_id")
